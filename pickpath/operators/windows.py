@@ -27,29 +27,42 @@ def _shuffle_partitions(df: DataFrame) -> int:
 
 
 def global_rank(df: DataFrame, order: Sequence, name: str = "rank",
-                ties: Sequence = (), method: str = "rank") -> DataFrame:
+                ties: Sequence = (), method: str = "rank",
+                keys: Sequence[str] | None = None) -> DataFrame:
     """Add a 1-based rank over the whole table without a single-task window.
 
     Rows are range-partitioned on ``order`` (equal keys share a partition),
-    ranked inside their partition, and shifted by the row counts of all
-    earlier partitions.  The offsets table has one row per partition, so its
-    broadcast is bounded by the shuffle partition count.  ``method`` is
-    ``"rank"`` (ties share a rank) or ``"row_number"`` (ties broken by
-    ``ties``, then arbitrarily).
+    sorted inside each partition and checkpointed to the shared checkpoint
+    folder, so the partition counts and the positions below read the very
+    same partitions.  A row's number is its position in its partition plus
+    the row counts of all earlier partitions; the offsets table has one row
+    per partition, so its broadcast is bounded by the partition count.
+    ``method`` is ``"rank"`` (ties share the number of their first row) or
+    ``"row_number"`` (ties broken by ``ties``, then arbitrarily).  For
+    ``"rank"`` with sort orders given as columns, ``keys`` names the columns
+    whose equality makes a tie.
     """
     order_cols = _cols(order)
+    sort_cols = [*order_cols, *_cols(ties)]
     ranged = (df.repartitionByRange(_shuffle_partitions(df), *order_cols)
-                .withColumn("_part", F.spark_partition_id()))
-    in_part = Window.partitionBy("_part").orderBy(*order_cols, *_cols(ties))
-    rank_fn = F.rank() if method == "rank" else F.row_number()
-    local = ranged.withColumn("_local", rank_fn.over(in_part))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+                .sortWithinPartitions(*sort_cols)
+                .checkpoint(eager=True))
+    part = F.spark_partition_id()
+    positioned = ranged.withColumn("_part", part).withColumn(
+        "_pos", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33))
+    sizes = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_part")
-                 .withColumn(name, (F.col("_local") + F.col("_offset")).cast("long"))
-                 .drop("_part", "_local", "_offset"))
+    out = (positioned.join(F.broadcast(offsets), "_part")
+                     .withColumn(name, (F.col("_pos") + F.col("_offset") + 1).cast("long")))
+    if method == "rank":
+        tie_keys = list(keys) if keys is not None else [o for o in order if isinstance(o, str)]
+        if len(tie_keys) != len(order):
+            raise ValueError("rank over column expressions needs the tie keys by name")
+        # Equal keys sit in one partition, so the tie group is (partition, keys).
+        out = out.withColumn(name, F.min(name).over(Window.partitionBy("_part", *tie_keys)))
+    return out.drop("_part", "_pos", "_offset")
 
 
 def number_within(df: DataFrame, group: Sequence[str], order: Sequence,
