@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,9 +45,13 @@ def global_rank(df: DataFrame, order: Sequence, name: str = "rank",
     """
     order_cols = _cols(order)
     sort_cols = [*order_cols, *_cols(ties)]
-    ranged = (df.repartitionByRange(_shuffle_partitions(df), *order_cols)
-                .sortWithinPartitions(*sort_cols)
-                .checkpoint(eager=True))
+    sorted_parts = (df.repartitionByRange(_shuffle_partitions(df), *order_cols)
+                      .sortWithinPartitions(*sort_cols)
+                      .persist(StorageLevel.MEMORY_AND_DISK))
+    # The checkpoint computes its input for the count and again for the write;
+    # the persisted copy makes that a single computation.
+    ranged = sorted_parts.checkpoint(eager=True)
+    sorted_parts.unpersist()
     part = F.spark_partition_id()
     positioned = ranged.withColumn("_part", part).withColumn(
         "_pos", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33))
