@@ -128,3 +128,8 @@ WHERE NOT coalesce(
   AND NOT coalesce(starts_with(material, '99'), false)
   AND NOT coalesce(goods_issue_date > DATE '2025-07-01' AND stock = 0, false)
 """
+
+
+def with_clean_lines(body: str) -> str:
+    """Reference SQL that can use the cleaned due list as the view ``clean``."""
+    return "WITH clean AS (" + CLEAN_DUE_LIST_SQL + ")\n" + body

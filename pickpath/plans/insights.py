@@ -18,10 +18,13 @@ from pickpath.functions.expressions import (
     parse_report_date,
     reservation_document,
 )
+from pickpath.plans.cleaning import with_clean_lines as _wc
 from pickpath.rules import DEFAULT_RULES, Rules
 from pickpath.schemas import MOVEMENT_COLUMNS, QTY, REPORT_DATA_COLUMNS
 
-ZERO = F.lit(0).cast(QTY)
+
+def _zero():
+    return F.lit(0).cast(QTY)
 
 
 def _qty(c):
@@ -114,9 +117,9 @@ def open_transfers_in_transit(movements: DataFrame, rules: Rules = DEFAULT_RULES
                          & F.col("header_text").isNotNull())
     out = mv.groupBy(document_from_header("header_text").alias("document"), "material").agg(
         F.coalesce(-F.sum(F.when(F.col("movement_type") == rules.outbound_movement, F.col("quantity"))),
-                   ZERO).alias("sent"),
+                   _zero()).alias("sent"),
         F.coalesce(F.sum(F.when(F.col("movement_type") == rules.inbound_movement, F.col("quantity"))),
-                   ZERO).alias("received"))
+                   _zero()).alias("received"))
     out = out.where(F.col("sent") > F.col("received"))
     return out.select("document", "material", _qty(F.col("sent")).alias("sent"),
                       _qty(F.col("received")).alias("received"),
@@ -140,8 +143,8 @@ def location_stock_totals(stock: DataFrame) -> DataFrame:
     """Unreserved and reserved stock per plant and location, every row counted."""
     unreserved = F.col("special_stock").isNull()
     out = stock.groupBy("plant", "storage_loc").agg(
-        F.coalesce(F.sum(F.when(unreserved, F.col("quantity"))), ZERO).alias("unreserved"),
-        F.coalesce(F.sum(F.when(~unreserved, F.col("quantity"))), ZERO).alias("reserved"),
+        F.coalesce(F.sum(F.when(unreserved, F.col("quantity"))), _zero()).alias("unreserved"),
+        F.coalesce(F.sum(F.when(~unreserved, F.col("quantity"))), _zero()).alias("reserved"),
         F.count_distinct("material").alias("n_materials"))
     return out.select("plant", "storage_loc", _qty(F.col("unreserved")).alias("unreserved"),
                       _qty(F.col("reserved")).alias("reserved"), "n_materials")
@@ -183,14 +186,14 @@ def top_demand_materials(lines: DataFrame, k: int = 20) -> DataFrame:
 def material_coverage(lines: DataFrame, wide_stock: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Open quantity per material against unreserved stock at the priority locations."""
     demand = lines.groupBy("material").agg(F.sum("quantity").alias("demand"))
-    supply_expr = ZERO
+    supply_expr = _zero()
     for loc in rules.source_priority:
-        supply_expr = supply_expr + F.coalesce(F.col(f"loc_{loc}"), ZERO)
+        supply_expr = supply_expr + F.coalesce(F.col(f"loc_{loc}"), _zero())
     supply = wide_stock.select(F.col("material").alias("_s_material"), supply_expr.alias("supply"))
     out = demand.join(supply, demand["material"] == supply["_s_material"], "left")
-    demand_col = F.coalesce(F.col("demand"), ZERO)
-    supply_col = F.coalesce(F.col("supply"), ZERO)
-    gap = F.when(demand_col - supply_col > 0, demand_col - supply_col).otherwise(ZERO)
+    demand_col = F.coalesce(F.col("demand"), _zero())
+    supply_col = F.coalesce(F.col("supply"), _zero())
+    gap = F.when(demand_col - supply_col > 0, demand_col - supply_col).otherwise(_zero())
     return out.select("material", _qty(F.col("demand")).alias("demand"), _qty(supply_col).alias("supply"),
                       (supply_col >= demand_col).alias("covered"), _qty(gap).alias("gap"))
 
@@ -210,10 +213,10 @@ def approval_conflicts(approvals: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 def uncovered_lines(worklists: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Worklist lines no priority location covers, with total unreserved stock and shortfall."""
     unreserved_locs = [loc for loc in rules.planning_locations if loc != rules.staging_location]
-    total = ZERO
+    total = _zero()
     for loc in unreserved_locs:
-        total = total + F.coalesce(F.col(f"loc_{loc}"), ZERO)
-    best = F.greatest(*[F.coalesce(F.col(f"loc_{loc}"), ZERO) for loc in rules.source_priority])
+        total = total + F.coalesce(F.col(f"loc_{loc}"), _zero())
+    best = F.greatest(*[F.coalesce(F.col(f"loc_{loc}"), _zero()) for loc in rules.source_priority])
     return worklists.where(F.col("source_loc").isNull()).select(
         "channel", "source_file", "line_no", "material", "quantity",
         _qty(total).alias("total_unreserved"), _qty(F.col("quantity") - best).alias("shortfall"))
@@ -265,3 +268,173 @@ def last_working_days(anchors: DataFrame, n: int = 3, anchor: str = "anchor") ->
     out = anchors.select(anchor, F.posexplode(newest_first).alias("_k", "_day"))
     return out.select(anchor, (F.col("_k") + 1).cast("int").alias("k"),
                       F.date_format("_day", "dd.MM.yyyy").alias("day"))
+
+
+# Reference SQL (DuckDB) of the reports above, over views named like the tables.
+
+_GROUPED = ("CASE WHEN regexp_full_match(replace(replace(trim({c}), '.', ''), ',', '.'), '-?[0-9]+(\\.[0-9]+)?') "
+            "THEN TRY_CAST(replace(replace(trim({c}), '.', ''), ',', '.') AS DECIMAL(18,3)) END")
+_DATE = ("CASE WHEN regexp_full_match(trim({c}), '[0-9]{{1,2}}\\.[0-9]{{1,2}}\\.[0-9]{{4}}') "
+         "THEN CAST(try_strptime(trim({c}), '%d.%m.%Y') AS DATE) END")
+
+REPORT_NUMBER_PARSING_SQL = f"""
+SELECT source_file, line_no, quantity AS raw,
+       {_GROUPED.format(c='quantity')} AS grouped,
+       CASE WHEN regexp_full_match(replace(trim(quantity), ',', '.'), '-?[0-9]+(\\.[0-9]+)?')
+            THEN TRY_CAST(replace(trim(quantity), ',', '.') AS DECIMAL(18,3)) END AS plain,
+       coalesce(CASE WHEN regexp_full_match(trim(quantity), '-?[0-9]+(\\.[0-9]+)?')
+            THEN CAST(trunc(TRY_CAST(trim(quantity) AS DECIMAL(18,3))) AS BIGINT) END, 0) AS whole
+FROM due_report WHERE material IS NOT NULL AND line_no <> 1
+"""
+
+DUE_REPORT_QUARANTINE_SQL = f"""
+SELECT source_file, line_no, field, raw_value FROM (
+  SELECT source_file, line_no, 'quantity' AS field, quantity AS raw_value, {_GROUPED.format(c='quantity')} IS NULL AS bad
+  FROM due_report WHERE material IS NOT NULL AND line_no <> 1
+  UNION ALL
+  SELECT source_file, line_no, 'stock', stock, {_GROUPED.format(c='stock')} IS NULL
+  FROM due_report WHERE material IS NOT NULL AND line_no <> 1
+  UNION ALL
+  SELECT source_file, line_no, 'goods_issue_date', goods_issue_date, {_DATE.format(c='goods_issue_date')} IS NULL
+  FROM due_report WHERE material IS NOT NULL AND line_no <> 1) WHERE bad
+"""
+
+RESERVATION_KEYS_SQL = """
+SELECT line_no, material, storage_loc, split_part(reservation_key, '/', 1) AS document,
+       CASE WHEN strpos(reservation_key, '/') > 0 THEN trim(split_part(reservation_key, '/', 2)) END AS position
+FROM stock WHERE reservation_key IS NOT NULL
+"""
+
+MOVEMENT_DOCUMENT_KEYS_SQL = """
+SELECT CASE WHEN header_text IS NOT NULL THEN split_part(header_text, ' ', 1) END AS document, material,
+       count(*) AS n_rows, CAST(sum(quantity) AS DECIMAL(18,3)) AS net_quantity
+FROM movements GROUP BY ALL
+"""
+
+OPEN_TRANSFERS_IN_TRANSIT_SQL = """
+SELECT document, material, sent, received, CAST(sent - received AS DECIMAL(18,3)) AS in_transit FROM (
+  SELECT split_part(header_text, ' ', 1) AS document, material,
+         CAST(coalesce(-sum(quantity) FILTER (WHERE movement_type = '313'), 0) AS DECIMAL(18,3)) AS sent,
+         CAST(coalesce(sum(quantity) FILTER (WHERE movement_type = '315'), 0) AS DECIMAL(18,3)) AS received
+  FROM movements WHERE movement_type IN ('313', '315') AND header_text IS NOT NULL GROUP BY ALL)
+WHERE sent > received
+"""
+
+MOVEMENT_DUPLICATES_SQL = """
+SELECT material, plant, storage_loc, movement_type, quantity, header_text, material_name, posting_date,
+       entered_at, count(*) AS copies
+FROM movements GROUP BY ALL HAVING count(*) >= 2
+"""
+
+LATE_MOVEMENTS_SQL = """
+SELECT material, header_text, quantity, posting_date, entered_at,
+       CAST(CAST(entered_at AS DATE) - posting_date AS INTEGER) AS lag_days
+FROM movements WHERE CAST(entered_at AS DATE) - posting_date > 1
+"""
+
+LOCATION_STOCK_TOTALS_SQL = """
+SELECT plant, storage_loc,
+       CAST(coalesce(sum(quantity) FILTER (WHERE special_stock IS NULL), 0) AS DECIMAL(18,3)) AS unreserved,
+       CAST(coalesce(sum(quantity) FILTER (WHERE special_stock IS NOT NULL), 0) AS DECIMAL(18,3)) AS reserved,
+       count(DISTINCT material) AS n_materials
+FROM stock GROUP BY ALL
+"""
+
+APPROVAL_CONFLICTS_SQL = """
+SELECT channel, document_number, doc_position, count(*) AS n_reviews,
+       list_sort(list_distinct(list(is_booking_req))) AS decisions,
+       coalesce(bool_or(is_booking_req = 't'), false) AS approved
+FROM approvals GROUP BY ALL
+HAVING count(*) >= 2 OR bool_or(is_booking_req IS NULL OR is_booking_req NOT IN ('t', 'n'))
+"""
+
+DISTINCT_STOCK_ROWS_SQL = """
+WITH cells AS (SELECT DISTINCT replace(material, '.', ',') AS material, replace(storage_loc, '.', ',') AS storage_loc,
+                      replace(CAST(quantity AS VARCHAR), '.', ',') AS quantity_text FROM stock)
+SELECT *, (SELECT count(*) FROM cells) AS n_rows FROM cells
+"""
+
+MASTER_CONFLICTS_SQL = """
+SELECT trim(material) AS material, count(*) AS row_count,
+       count(DISTINCT (coalesce(mrp_controller, chr(0) || 'null'), coalesce(procurement_type, chr(0) || 'null'))) > 1
+         AS conflicting
+FROM material_master GROUP BY 1 HAVING count(*) >= 2
+"""
+
+REPORT_CAPTIONS_SQL = """
+SELECT source_file, CAST(pos - 1 AS INTEGER) AS position, caption FROM (
+  SELECT source_file, unnest([partner_or_position, recipient_name, author, document_number, sales_office, material,
+         quantity, quantity_2, unit, stock, product_name, goods_issue_date, creation_date, weight, weight_unit])
+         AS caption, unnest(range(1, 16)) AS pos
+  FROM due_report WHERE line_no = 1)
+"""
+
+EMPTY_REPORT_COLUMNS_SQL = """
+WITH c AS (SELECT source_file, count(partner_or_position) AS partner_or_position, count(recipient_name) AS recipient_name,
+  count(author) AS author, count(document_number) AS document_number, count(material) AS material,
+  count(quantity) AS quantity, count(quantity_2) AS quantity_2, count(unit) AS unit, count(stock) AS stock,
+  count(product_name) AS product_name, count(goods_issue_date) AS goods_issue_date,
+  count(creation_date) AS creation_date, count(weight) AS weight, count(weight_unit) AS weight_unit
+  FROM due_report WHERE line_no <> 1 GROUP BY source_file)
+SELECT source_file, column_name FROM (UNPIVOT c ON COLUMNS(* EXCLUDE (source_file)) INTO NAME column_name VALUE n)
+WHERE n = 0
+"""
+
+UNMASTERED_LINES_SQL = _wc("""
+SELECT source_file, line_no, channel, document_number, material FROM clean c
+WHERE NOT EXISTS (SELECT 1 FROM material_master m WHERE trim(m.material) = trim(c.material))
+""")
+
+UNMATCHED_RESERVATIONS_SQL = _wc("""
+SELECT line_no, material, storage_loc, quantity, reservation_key FROM stock s
+WHERE special_stock = 'E' AND NOT EXISTS (SELECT 1 FROM clean c
+  WHERE c.document_number = trim(split_part(s.reservation_key, '/', 1)))
+""")
+
+DUE_BACKLOG_BY_DAY_SQL = _wc("""
+SELECT channel, goods_issue_date, count(*) AS n_lines, count(DISTINCT document_number) AS n_documents,
+       CAST(sum(quantity) AS DECIMAL(18,3)) AS total_quantity, count(*) FILTER (WHERE stock = 0) AS stockout_lines
+FROM clean GROUP BY ALL
+""")
+
+TOP_DEMAND_MATERIALS_SQL = _wc("""
+SELECT channel, CAST(position AS INTEGER) AS position, material, demand, n_lines FROM (
+  SELECT channel, material, CAST(sum(quantity) AS DECIMAL(18,3)) AS demand, count(*) AS n_lines,
+         row_number() OVER (PARTITION BY channel ORDER BY sum(quantity) DESC NULLS LAST, material) AS position
+  FROM clean GROUP BY channel, material) WHERE position <= 20
+""")
+
+HEADER_SUFFIX_LOOKUP_SQL = _wc("""
+SELECT d.material, CASE WHEN l.material IS NULL THEN '???' ELSE l.label END AS header_suffix
+FROM (SELECT DISTINCT material FROM clean) d
+LEFT JOIN (SELECT material, arg_max_null(label, line_no) AS label FROM material_labels GROUP BY material) l
+  ON d.material = l.material
+""")
+
+RESTRICT_TO_DUE_MATERIALS_SQL = _wc("""
+SELECT * FROM stock s WHERE trim(s.material) IN (SELECT material FROM clean WHERE material IS NOT NULL)
+""")
+
+FILL_DOWN_DOCUMENT_VALUES_SQL = _wc("""
+SELECT source_file, line_no, document_number,
+       coalesce(unit, first_value(unit) OVER w) AS unit,
+       coalesce(goods_issue_date, first_value(goods_issue_date) OVER w) AS goods_issue_date
+FROM clean WINDOW w AS (PARTITION BY source_file, document_number ORDER BY line_no
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+""")
+
+LAST_WORKING_DAYS_SQL = _wc("""
+SELECT anchor, CAST(k AS INTEGER) AS k, strftime(day, '%d.%m.%Y') AS day FROM (
+  SELECT anchor, day, row_number() OVER (PARTITION BY anchor ORDER BY day DESC) AS k FROM (
+    SELECT a.anchor, CAST(a.anchor - INTERVAL (i) DAY AS DATE) AS day
+    FROM (SELECT DISTINCT goods_issue_date AS anchor FROM clean WHERE goods_issue_date IS NOT NULL) a,
+         range(1, 9) t(i)) WHERE isodow(day) <= 5) WHERE k <= 3
+""")
+
+STAGING_RESERVATIONS_SQL = _wc("""
+SELECT c.source_file, c.line_no, s.line_no AS stock_line_no, c.document_number, c.material, c.quantity
+FROM clean c JOIN stock s ON s.special_stock = 'E' AND s.storage_loc = '0004'
+  AND s.material IS NOT DISTINCT FROM c.material AND s.quantity IS NOT DISTINCT FROM c.quantity
+  AND (CASE WHEN s.reservation_key IS NOT NULL THEN trim(split_part(s.reservation_key, '/', 1)) END)
+      IS NOT DISTINCT FROM c.document_number
+""")

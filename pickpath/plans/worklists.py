@@ -38,8 +38,12 @@ from pickpath.tables import Inputs
 CHANNELS = ("transfer", "customer", "stairs")
 
 RANK_KEYS = ("goods_issue_date", "document_number", "source_file", "line_no")
-RANK_ORDER = (F.asc_nulls_last("goods_issue_date"), F.asc_nulls_first("document_number"),
-              F.asc("source_file"), F.asc("line_no"))
+
+
+def rank_order():
+    """Sort order of a worklist: goods-issue date (nulls last), document, file, line."""
+    return (F.asc_nulls_last("goods_issue_date"), F.asc_nulls_first("document_number"),
+            F.asc("source_file"), F.asc("line_no"))
 
 
 def channel_lines(inputs: Inputs, channel: str, rules: Rules = DEFAULT_RULES,
@@ -71,7 +75,7 @@ def rank_worklist(df: DataFrame) -> DataFrame:
 
     Repeated rows of one line share a rank.
     """
-    return global_rank(df, RANK_ORDER, "rank", method="rank", keys=RANK_KEYS)
+    return global_rank(df, rank_order(), "rank", method="rank", keys=RANK_KEYS)
 
 
 def _finish(df: DataFrame) -> DataFrame:
