@@ -185,3 +185,10 @@ def approval_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_stock_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct stock grid rows after switching the decimal mark, with their count."""
     return insights.distinct_stock_rows(Inputs(spark, folder).stock)
+
+
+def goods_issue_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Goods issues to a cost centre: lines with material, quantity and location,
+    documents with text, plant and cost centre."""
+    inputs = Inputs(spark, folder)
+    return post.issue_documents(inputs.movements, inputs.partners)

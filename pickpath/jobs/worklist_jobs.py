@@ -27,12 +27,16 @@ from pickpath.plans.worklists import (
 )
 from pickpath.plans import worklists as wl
 from pickpath.rules import DEFAULT_RULES
-from pickpath.schemas import QTY, WORKLIST_TABLE_COLUMNS
+from pickpath.schemas import QTY, WORKLIST_COLUMNS, WORKLIST_TABLE_COLUMNS
 from pickpath.sinks.tables import append_run_status, read_snapshot, write_snapshot
+from pickpath.sinks.workbooks import column_widths, write_workbooks
 from pickpath.tables import Inputs
 
 SNAPSHOTS = "worklist_snapshots"
 RUN_LOG = "run_status"
+WORKBOOKS = "worklist_workbooks"
+# Tie breakers after the rank: repeated rows of one line share a rank.
+RANK_TIES = ("source_file", "line_no", "mrp_controller", "procurement_type")
 
 
 def clean_due_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,6 +271,30 @@ def worklist_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """The ranked transfer worklist cut into consecutive chunks of 500 rows."""
     from pickpath.operators.windows import assign_chunks
     frame = wl.transfer_worklist(Inputs(spark, folder))
-    out = assign_chunks(frame, 500, ["rank"], ties=["source_file", "line_no", "mrp_controller",
-                                                     "procurement_type"])
+    out = assign_chunks(frame, 500, ["rank"], ties=list(RANK_TIES))
     return out.select("source_file", "line_no", "position", "chunk")
+
+
+def worklist_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The day's reviewable worklists as one workbook per channel, and their manifest.
+
+    Rows are the published rows of the daily run in rank order, with the 26
+    worklist columns as captions; a channel without rows still gets a file
+    with captions.  The manifest (one row per channel and column: row count
+    and column width) is published next to the files and returned.
+    """
+    rows = daily_worklist_run(spark, folder)
+    day = run_date()
+    base = f"{out_path(spark, folder, WORKBOOKS)}/run_date={day.isoformat()}"
+    widths_path = base + "/manifest"
+    (column_widths(rows, "channel", WORKLIST_COLUMNS, keys=CHANNELS)
+        .write.mode("overwrite").parquet(widths_path))
+    manifest = spark.read.parquet(widths_path)
+    # One row per channel and column: a bounded table, read to set the widths.
+    widths: dict[str, list[int]] = {}
+    for r in manifest.orderBy("channel", "column_pos").collect():
+        widths.setdefault(r["channel"], []).append(r["width"])
+    files = write_workbooks(rows, base + "/files", "channel", WORKLIST_COLUMNS, ["rank"],
+                            ties=RANK_TIES, keys=CHANNELS, sheet="worklist", widths=widths)
+    files.write.mode("overwrite").parquet(base + "/written")
+    return manifest.select("channel", "column_name", "rows", "width")

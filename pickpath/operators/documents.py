@@ -117,3 +117,35 @@ def failed_receipts(receipts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     reason = F.when(F.col("message").rlike("[0-9]"), "bad_number").otherwise("no_number")
     return missing.select("receipt_no", "movement_type", "storage_loc", "message",
                           reason.alias("reason"))
+
+
+def goods_issue_documents(lines: DataFrame, headers: DataFrame, key: str = "document_number",
+                          order: Sequence = ("posting_date", "entered_at"),
+                          ties: Sequence = ("material", "storage_loc"),
+                          default_plant: str | None = None,
+                          default_cost_center: str | None = None) -> DataFrame:
+    """Goods issues to a cost centre as document lines.
+
+    ``lines`` holds one row per issued line (``key``, ``material``,
+    ``quantity``, ``storage_loc``, ``plant`` and the ``order`` columns);
+    ``headers`` one row per document (``key``, ``document_text``, ``plant``,
+    ``cost_center``).  Every line gets its number in the document and the
+    document's text, plant and cost centre; a missing header plant falls back
+    to the line's plant and then to ``default_plant``, a missing cost centre
+    to ``default_cost_center``.  Lines without a document key are kept with
+    no number.  The numbering is the skew-safe one, so a huge document is
+    not held by one task.
+    """
+    keyed = lines.where(F.col(key).isNotNull())
+    numbered = number_within(keyed, [key], list(order), "line_in_document", "document_lines",
+                             ties=list(ties))
+    loose = (lines.where(F.col(key).isNull())
+                  .withColumn("line_in_document", F.lit(None).cast("long"))
+                  .withColumn("document_lines", F.lit(None).cast("long")))
+    both = numbered.unionByName(loose)
+    head = headers.select(F.col(key).alias("_h_key"), "document_text",
+                          F.col("plant").alias("_h_plant"), F.col("cost_center").alias("_h_cc"))
+    out = both.join(head, both[key] == head["_h_key"], "left")
+    return (out.withColumn("plant", F.coalesce(F.col("_h_plant"), F.col("plant"), F.lit(default_plant)))
+               .withColumn("cost_center", F.coalesce(F.col("_h_cc"), F.lit(default_cost_center)))
+               .drop("_h_key", "_h_plant", "_h_cc"))

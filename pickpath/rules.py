@@ -69,6 +69,7 @@ class Rules:
     unapproved_flag: str = "n"
     outbound_movement: str = "313"
     inbound_movement: str = "315"
+    issue_movement: str = "261"
     report_bucket_lines: int = 1 << 20
     extra: dict = field(default_factory=dict, compare=False)
 
