@@ -12,6 +12,7 @@ from pickpath.plans import postings as post
 from pickpath.plans import worklists as wl
 from pickpath.schemas import MOVEMENT_SCHEMA, POSTING_COLUMNS, QTY
 from pickpath.sinks.tables import read_snapshot, write_snapshot
+from pickpath.session import materialize
 from pickpath.tables import Inputs
 
 POSTINGS = "postings"
@@ -22,6 +23,9 @@ REFUSED = "refused_lines"
 def _worklists(inputs: Inputs, channels) -> DataFrame:
     from pickpath.plans.cleaning import clean_due_list
     clean = clean_due_list(inputs.due_report)
+    if len(channels) > 1:
+        # One flattening of the report feeds every channel.
+        clean = materialize(clean, "clean-due-lines")
     frames = {}
     if "transfer" in channels:
         frames["transfer"] = wl.transfer_worklist(inputs, clean=clean)

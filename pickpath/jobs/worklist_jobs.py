@@ -30,6 +30,7 @@ from pickpath.rules import DEFAULT_RULES
 from pickpath.schemas import QTY, WORKLIST_COLUMNS, WORKLIST_TABLE_COLUMNS
 from pickpath.sinks.tables import append_run_status, read_snapshot, write_snapshot
 from pickpath.sinks.workbooks import column_widths, write_workbooks
+from pickpath.session import materialize
 from pickpath.tables import Inputs
 
 SNAPSHOTS = "worklist_snapshots"
@@ -47,7 +48,7 @@ def clean_due_list(spark: SparkSession, folder: str) -> DataFrame:
 def _publish_channel(spark: SparkSession, folder: str, channel: str, frame: DataFrame,
                      day: dt.date) -> DataFrame:
     path = out_path(spark, folder, SNAPSHOTS)
-    write_snapshot(frame.drop("channel").orderBy("rank"), path, day, channel)
+    write_snapshot(wl.sort_worklist(frame.drop("channel")), path, day, channel)
     return read_snapshot(spark, path, day, [channel]).select(*WORKLIST_TABLE_COLUMNS)
 
 
@@ -77,7 +78,8 @@ def daily_worklist_run(spark: SparkSession, folder: str) -> DataFrame:
     """
     inputs = Inputs(spark, folder)
     day = run_date()
-    clean = clean_lines(inputs.due_report)
+    # One flattening of the report feeds all three channels.
+    clean = materialize(clean_lines(inputs.due_report), "clean-due-lines")
     builders = {
         "transfer": lambda: wl.transfer_worklist(inputs, DEFAULT_RULES, clean),
         "customer": lambda: wl.customer_worklist(inputs, DEFAULT_RULES, clean),
@@ -88,7 +90,7 @@ def daily_worklist_run(spark: SparkSession, folder: str) -> DataFrame:
     for channel in CHANNELS:
         started = dt.datetime.now().replace(microsecond=0)
         try:
-            write_snapshot(builders[channel]().drop("channel").orderBy("rank"), path, day, channel)
+            write_snapshot(wl.sort_worklist(builders[channel]().drop("channel")), path, day, channel)
             rows = read_snapshot(spark, path, day, [channel]).count()
             statuses.append({"run_date": day, "channel": channel, "started_at": started,
                              "status": "ok", "rows": rows})

@@ -16,6 +16,7 @@ from pickpath.operators.filters import (
     exclude_prefixes,
     exclude_values,
 )
+from pickpath.operators.projections import conform_columns
 from pickpath.operators.windows import flatten_header_detail
 from pickpath.rules import DEFAULT_RULES, Rules
 from pickpath.schemas import CLEAN_LINE_COLUMNS, HEADER_FIELDS, REPORT_DATA_COLUMNS
@@ -54,23 +55,20 @@ def clean_due_list(report: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     after the day following ``as_of`` without stock are dropped.
     """
     flat = flatten_report(report, rules)
-    lines = flat.select(
-        "source_file", "line_no",
-        channel_of().alias("channel"),
-        F.col("hdr_document_number").alias("document_number"),
-        F.col("partner_or_position").alias("doc_position"),
-        F.trim("material").alias("material"),
-        "product_name",
-        parse_grouped_decimal("quantity").alias("quantity"),
-        "unit",
-        parse_grouped_decimal("stock").alias("stock"),
-        parse_report_date("goods_issue_date").alias("goods_issue_date"),
-        F.col("hdr_partner_or_position").alias("recipient_number"),
-        F.col("hdr_recipient_name").alias("recipient_name"),
-        F.col("hdr_author").alias("author"),
-        F.col("hdr_sales_office").alias("sales_office"),
-        F.lit(rules.unapproved_flag).alias("is_booking_req"),
-    )
+    typed = flat.withColumns({
+        "channel": channel_of(),
+        "material": F.trim("material"),
+        "quantity": parse_grouped_decimal("quantity"),
+        "stock": parse_grouped_decimal("stock"),
+        "goods_issue_date": parse_report_date("goods_issue_date"),
+    })
+    lines = conform_columns(
+        typed,
+        rename={"document_number": "hdr_document_number", "doc_position": "partner_or_position",
+                "recipient_number": "hdr_partner_or_position", "recipient_name": "hdr_recipient_name",
+                "author": "hdr_author", "sales_office": "hdr_sales_office"},
+        constants={"is_booking_req": rules.unapproved_flag},
+        order=CLEAN_LINE_COLUMNS)
     lines = exclude_prefixes(lines, "product_name", rules.excluded_name_prefixes)
     lines = exclude_values(lines, "product_name", rules.excluded_names)
     lines = exclude_patterns(lines, "product_name", rules.excluded_name_patterns)

@@ -18,6 +18,7 @@ from pickpath.functions.expressions import (
     parse_report_date,
     reservation_document,
 )
+from pickpath.operators.projections import distinct_rows
 from pickpath.plans.cleaning import with_clean_lines as _wc
 from pickpath.rules import DEFAULT_RULES, Rules
 from pickpath.schemas import MOVEMENT_COLUMNS, QTY, REPORT_DATA_COLUMNS
@@ -250,14 +251,8 @@ def recipient_backlog(worklist: DataFrame, partners: DataFrame) -> DataFrame:
 
 def distinct_stock_rows(stock: DataFrame) -> DataFrame:
     """Distinct (material, location, quantity text) cells after switching the decimal mark."""
-    qty_text = F.col("quantity").cast(QTY).cast("string")
-    cells = stock.select(F.translate("material", ".", ",").alias("material"),
-                         F.translate("storage_loc", ".", ",").alias("storage_loc"),
-                         F.translate(qty_text, ".", ",").alias("quantity_text")).distinct()
-    # The global count is a single row; it is attached through a constant key.
-    total = cells.groupBy().agg(F.count(F.lit(1)).alias("n_rows")).withColumn("_one", F.lit(1))
-    return (cells.withColumn("_one", F.lit(1))
-                 .join(F.broadcast(total), "_one").drop("_one"))
+    cells = stock.select("material", "storage_loc", F.col("quantity").cast(QTY).alias("quantity_text"))
+    return distinct_rows(cells, ["material", "storage_loc", "quantity_text"])
 
 
 def last_working_days(anchors: DataFrame, n: int = 3, anchor: str = "anchor") -> DataFrame:

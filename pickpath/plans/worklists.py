@@ -33,6 +33,7 @@ from pickpath.operators.windows import global_rank
 from pickpath.plans.cleaning import clean_due_list
 from pickpath.rules import DEFAULT_RULES, Rules
 from pickpath.schemas import WORKLIST_TABLE_COLUMNS
+from pickpath.session import materialize
 from pickpath.tables import Inputs
 
 CHANNELS = ("transfer", "customer", "stairs")
@@ -70,6 +71,14 @@ def locate_sources(lines: DataFrame, inputs: Inputs, rules: Rules = DEFAULT_RULE
     return choose_source_location(out, rules.source_priority)
 
 
+def sort_worklist(df: DataFrame) -> DataFrame:
+    """The worklist in review order: goods-issue date (nulls last), document, file, line.
+
+    A global sort (range-partitioned), for writing or showing the rows in order.
+    """
+    return df.orderBy(*rank_order())
+
+
 def rank_worklist(df: DataFrame) -> DataFrame:
     """Add ``rank``: goods-issue date (nulls last), document, file and line.
 
@@ -130,8 +139,12 @@ def combine_channels(frames: dict[str, DataFrame]) -> DataFrame:
 
 
 def all_worklists(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The three channel worklists of one run, sharing one cleaned due list."""
-    clean = clean_due_list(inputs.due_report, rules)
+    """The three channel worklists of one run, sharing one cleaned due list.
+
+    The cleaned lines are written once to the shared checkpoint folder, so
+    the report, the largest input, is flattened once rather than per channel.
+    """
+    clean = materialize(clean_due_list(inputs.due_report, rules), "clean-due-lines")
     return combine_channels({
         "transfer": transfer_worklist(inputs, rules, clean),
         "customer": customer_worklist(inputs, rules, clean),

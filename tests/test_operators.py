@@ -183,3 +183,28 @@ def test_depleting_allocation_consumes_stock(spark):
     got = sorted((r.line_no, r.allocated_loc, r.remaining_after) for r in depleting_allocation(df).collect())
     assert got == [(0, "0007", Decimal("6.000")), (1, "0007", Decimal("2.000")), (2, "0003", Decimal("1.000")),
                    (3, None, None), (4, None, None), (5, "0007", Decimal("1.000"))]
+
+
+def test_conform_columns(spark):
+    from pickpath.operators.projections import conform_columns
+    df = spark.createDataFrame([(1, "a", "x")], "id int, name string, junk string")
+    out = conform_columns(df, rename={"label": "name", "copy": "name"}, drop=["junk", "absent"],
+                          constants={"flag": "n"}, order=["label", "id", "copy", "flag"])
+    assert out.columns == ["label", "id", "copy", "flag"]
+    assert tuple(out.first()) == ("a", 1, "a", "n")
+
+
+def test_drop_empty_columns_keeps_listed(spark):
+    from pickpath.operators.projections import drop_empty_columns
+    df = spark.createDataFrame([(1, None, None, "v"), (2, None, None, None)],
+                               "id int, empty string, sales_office string, some string")
+    assert drop_empty_columns(df).columns == ["id", "sales_office", "some"]
+    assert drop_empty_columns(df, keep=()).columns == ["id", "some"]
+
+
+def test_distinct_rows_switches_mark_and_counts(spark):
+    from pickpath.operators.projections import distinct_rows
+    df = spark.createDataFrame([("1.5", "A"), ("1,5", "A"), ("1.5", "A"), (None, "B"), (None, "B")],
+                               "q string, m string")
+    got = sorted((tuple(r) for r in distinct_rows(df, ["q", "m"]).collect()), key=str)
+    assert got == sorted([("1,5", "A", 2), (None, "B", 2)], key=str)
