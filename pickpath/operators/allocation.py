@@ -100,38 +100,57 @@ def depleting_allocation(lines: DataFrame, priority: Sequence[str] = DEFAULT_RUL
     are hash-partitioned by material, sorted, and streamed through Arrow
     batches with the running stock as the only state.  Memory per task stays
     at one batch however many lines a material has.
+
+    Lines that can never be allocated skip the scan: those without a
+    quantity, and those larger than any stock the material can ever hold
+    at one location (its largest starting stock plus everything its
+    negative lines could give back).  This is exact, and it shortens the
+    scan of a hot material whose stock runs out early.
     """
     loc_cols = [f"loc_{loc}" for loc in priority]
     cols = list(dict.fromkeys([*keep, *order, *ties, *loc_cols]))
-    prepared = (lines.select(*cols)
-                     .repartition("material")
-                     .sortWithinPartitions("material", *order, *ties))
+    base = lines.select(*cols)
+    start = F.greatest(*[F.coalesce(F.col(c), F.lit(0)) for c in loc_cols])
+    bounds = base.groupBy(F.col("material").alias("_b_material")).agg(
+        (F.max(start) + F.coalesce(F.sum(F.when(F.col("quantity") < 0, -F.col("quantity"))), F.lit(0)))
+        .alias("_bound"))
+    bounded = base.join(bounds, base["material"].eqNullSafe(bounds["_b_material"]), "left")
+    possible = F.col("quantity").isNotNull() & (F.col("quantity") <= F.col("_bound"))
+    candidates = bounded.where(possible).select(*cols)
+    never = bounded.where(~possible | possible.isNull()).select(
+        *keep, F.lit(None).cast("string").alias("allocated_loc"),
+        F.lit(None).cast(DEPLETION_FIELDS["remaining_after"].dataType).alias("remaining_after"))
+    prepared = (candidates.repartition("material")
+                          .sortWithinPartitions("material", *order, *ties))
     out_schema = T.StructType([prepared.schema[c] for c in keep] + list(DEPLETION_FIELDS))
     keep_list = list(keep)
     prio = list(priority)
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scan(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
         current, remaining = object(), None
-        for pdf in batches:
+        rest_type = pa.decimal128(18, 3)
+        for batch in batches:
+            materials = batch.column("material").to_pylist()
+            quantities = batch.column("quantity").to_pylist()
+            stocks = [batch.column(c).to_pylist() for c in loc_cols]
             locs, rests = [], []
-            for row in pdf.itertuples(index=False):
-                rec = row._asdict()
-                if rec["material"] != current:
-                    current = rec["material"]
-                    remaining = [rec[c] if rec[c] is not None and rec[c] == rec[c] else 0 for c in loc_cols]
-                qty = rec["quantity"]
+            for i, (material, qty) in enumerate(zip(materials, quantities)):
+                if material != current:
+                    current = material
+                    remaining = [s[i] if s[i] is not None else 0 for s in stocks]
                 chosen, rest = None, None
-                if qty is not None and qty == qty:
-                    for i, loc in enumerate(prio):
-                        if remaining[i] >= qty:
-                            remaining[i] = remaining[i] - qty
-                            chosen, rest = loc, remaining[i]
+                if qty is not None:
+                    for k, loc in enumerate(prio):
+                        if remaining[k] >= qty:
+                            remaining[k] = remaining[k] - qty
+                            chosen, rest = loc, remaining[k]
                             break
                 locs.append(chosen)
                 rests.append(rest)
-            result = pdf[keep_list].copy()
-            result["allocated_loc"] = locs
-            result["remaining_after"] = rests
-            yield result
+            arrays = [batch.column(c) for c in keep_list]
+            arrays += [pa.array(locs, pa.string()), pa.array(rests, rest_type)]
+            yield pa.RecordBatch.from_arrays(arrays, names=[*keep_list, "allocated_loc", "remaining_after"])
 
-    return prepared.mapInPandas(scan, out_schema)
+    return prepared.mapInArrow(scan, out_schema).unionByName(never)

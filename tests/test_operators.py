@@ -208,3 +208,36 @@ def test_distinct_rows_switches_mark_and_counts(spark):
                                "q string, m string")
     got = sorted((tuple(r) for r in distinct_rows(df, ["q", "m"]).collect()), key=str)
     assert got == sorted([("1,5", "A", 2), (None, "B", 2)], key=str)
+
+
+def test_depleting_allocation_matches_sequential_brute_force(spark):
+    import random
+    rng = random.Random(7)
+    prio = ["0007", "0003", "0750", "0005"]
+    stock = {m: [None if rng.random() < 0.2 else Decimal(rng.randint(0, 40)) for _ in prio]
+             for m in ("HOT", "M1", "M2", "M3")}
+    rows = []
+    for i in range(600):
+        material = "HOT" if rng.random() < 0.4 else rng.choice(["M1", "M2", "M3"])
+        roll = rng.random()
+        qty = None if roll < 0.05 else Decimal(-rng.randint(1, 5)) if roll < 0.1 else \
+            Decimal(rng.randint(50, 90)) if roll < 0.2 else Decimal(rng.randint(0, 9)) + Decimal("0.5")
+        rows.append(("customer", f"f{i % 3}", i, material, qty, i % 2, rng.randint(1, 50), *stock[material]))
+    df = spark.createDataFrame(rows, "channel string, source_file string, line_no long, material string, "
+                                     "quantity decimal(18,3), _channel_order int, rank long, "
+                                     "loc_0007 decimal(18,3), loc_0003 decimal(18,3), loc_0750 decimal(18,3), "
+                                     "loc_0005 decimal(18,3)")
+    got = {r.line_no: (r.allocated_loc, r.remaining_after) for r in depleting_allocation(df).collect()}
+    want = {}
+    remaining = {m: [s if s is not None else Decimal(0) for s in v] for m, v in stock.items()}
+    for row in sorted(rows, key=lambda r: (r[3], r[5], r[6], r[1], r[2])):
+        qty, left = row[4], remaining[row[3]]
+        chosen = None
+        if qty is not None:
+            for k, loc in enumerate(prio):
+                if left[k] >= qty:
+                    left[k] -= qty
+                    chosen = (loc, left[k])
+                    break
+        want[row[2]] = chosen or (None, None)
+    assert got == want
