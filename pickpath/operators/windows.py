@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _cols(names) -> list[Column]:
@@ -32,29 +32,35 @@ def global_rank(df: DataFrame, order: Sequence, name: str = "rank",
                 keys: Sequence[str] | None = None) -> DataFrame:
     """Add a 1-based rank over the whole table without a single-task window.
 
-    Rows are range-partitioned on ``order`` (equal keys share a partition),
-    sorted inside each partition and checkpointed to the shared checkpoint
-    folder, so the partition counts and the positions below read the very
-    same partitions.  A row's number is its position in its partition plus
-    the row counts of all earlier partitions; the offsets table has one row
-    per partition, so its broadcast is bounded by the partition count.
-    ``method`` is ``"rank"`` (ties share the number of their first row) or
-    ``"row_number"`` (ties broken by ``ties``, then arbitrarily).  For
-    ``"rank"`` with sort orders given as columns, ``keys`` names the columns
-    whose equality makes a tie.
+    Rows are range-partitioned on ``order`` (equal keys share a partition)
+    and sorted inside each partition; each row's partition and position in
+    it are recorded as columns while the sorted partitions are written once
+    as Parquet to the shared checkpoint folder.  A row's number is its
+    position plus the row counts of all earlier partitions; the offsets
+    table has one row per partition, so its broadcast is bounded by the
+    partition count.  Because partition and position are stored data, a
+    lost executor or a re-read cannot change them.  ``method`` is ``"rank"``
+    (ties share the number of their first row) or ``"row_number"`` (ties
+    broken by ``ties``, then arbitrarily).  For ``"rank"`` with sort orders
+    given as columns, ``keys`` names the columns whose equality makes a tie.
     """
+    from pickpath.session import materialize
+
     order_cols = _cols(order)
     sort_cols = [*order_cols, *_cols(ties)]
-    sorted_parts = (df.repartitionByRange(_shuffle_partitions(df), *order_cols)
-                      .sortWithinPartitions(*sort_cols)
-                      .persist(StorageLevel.MEMORY_AND_DISK))
-    # The checkpoint computes its input for the count and again for the write;
-    # the persisted copy makes that a single computation.
-    ranged = sorted_parts.checkpoint(eager=True)
-    sorted_parts.unpersist()
+    # Columns of no type cannot be stored; they are null, so they are re-added after.
+    void = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NullType)]
     part = F.spark_partition_id()
-    positioned = ranged.withColumn("_part", part).withColumn(
-        "_pos", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33))
+    sorted_parts = (df.drop(*void)
+                      .repartitionByRange(_shuffle_partitions(df), *order_cols)
+                      .sortWithinPartitions(*sort_cols)
+                      .withColumn("_part", part)
+                      .withColumn("_pos", F.monotonically_increasing_id()
+                                  - F.shiftleft(part.cast("long"), 33)))
+    positioned = materialize(sorted_parts, "rank")
+    for c in void:
+        positioned = positioned.withColumn(c, F.lit(None))
+    positioned = positioned.select(*df.columns, "_part", "_pos")
     sizes = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
