@@ -70,12 +70,13 @@ def distinct_rows(df: DataFrame, columns: Sequence[str], mark_from: str = ".", m
     Every chosen cell is cast to text and ``mark_from`` is replaced by
     ``mark_to``; the distinct rows each carry the total number of distinct
     rows.  The distinct is one shuffle with partial aggregation; the count
-    is a one-row aggregate joined back by broadcast.
+    is a scalar subquery over it.
     """
     cells = df.select(*[F.translate(F.col(c).cast("string"), mark_from, mark_to).alias(c)
                         for c in columns]).distinct()
-    total = cells.groupBy().agg(F.count(F.lit(1)).alias(count_name)).withColumn("_one", F.lit(1))
-    return cells.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
+    # A scalar subquery: computed once and handed to every task as a value, no join.
+    total = cells.select(F.count(F.lit(1))).scalar()
+    return cells.withColumn(count_name, total)
 
 
 __all__ = ["conform_columns", "distinct_rows", "drop_empty_columns", "empty_column_names"]
