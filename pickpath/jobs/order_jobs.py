@@ -22,6 +22,13 @@ def orders_without_status(spark: SparkSession, folder: str) -> DataFrame:
     return filter_by_status(orders, "TECO", exclude=True).select("order_number", "material", "plant", "statuses")
 
 
+# Reference SQL (DuckDB): orders whose status list does not hold TECO; no list holds nothing.
+ORDERS_WITHOUT_STATUS_SQL = """
+SELECT order_number, material, plant, statuses FROM production_orders
+WHERE NOT coalesce(list_contains(statuses, 'TECO'), false)
+"""
+
+
 def purchase_order_lines(needs: DataFrame, master: DataFrame, rules: Rules = DEFAULT_RULES,
                          order_type: str = "NB", unit: str = "SZT", lead_days: int = 7) -> DataFrame:
     """Standard purchase order lines, one order per MRP controller.

@@ -20,7 +20,7 @@ from pickpath.functions.expressions import (
 )
 from pickpath.operators.projections import distinct_rows
 from pickpath.plans.cleaning import with_clean_lines as _wc
-from pickpath.rules import DEFAULT_RULES, Rules
+from pickpath.rules import DEFAULT_RULES, PLANNING_LOCATIONS, SOURCE_PRIORITY, Rules
 from pickpath.schemas import MOVEMENT_COLUMNS, QTY, REPORT_DATA_COLUMNS
 
 
@@ -433,3 +433,30 @@ FROM clean c JOIN stock s ON s.special_stock = 'E' AND s.storage_loc = '0004'
   AND (CASE WHEN s.reservation_key IS NOT NULL THEN trim(split_part(s.reservation_key, '/', 1)) END)
       IS NOT DISTINCT FROM c.document_number
 """)
+
+# The winning unreserved row per material and location: the greatest line_no.
+_LAST_UNRESERVED = """
+SELECT material, storage_loc, quantity FROM (
+  SELECT material, storage_loc, quantity,
+         row_number() OVER (PARTITION BY material, storage_loc ORDER BY line_no DESC) AS rn
+  FROM stock WHERE special_stock IS NULL) WHERE rn = 1
+"""
+
+_WIDE_STOCK = ("SELECT m.material, " + ", ".join(
+    f"CAST(CASE WHEN count(w.storage_loc) FILTER (WHERE w.storage_loc = '{loc}') = 0 THEN 0 "
+    f"ELSE max(w.quantity) FILTER (WHERE w.storage_loc = '{loc}') END AS DECIMAL(18,3)) AS loc_{loc}"
+    for loc in PLANNING_LOCATIONS)
+    + " FROM (SELECT DISTINCT material FROM stock) m LEFT JOIN (" + _LAST_UNRESERVED
+    + ") w ON m.material = w.material GROUP BY m.material")
+
+STOCK_BY_LOCATION_WIDE_SQL = _WIDE_STOCK
+
+MATERIAL_COVERAGE_SQL = _wc("""
+SELECT d.material, CAST(d.demand AS DECIMAL(18,3)) AS demand,
+       CAST(coalesce(s.supply, 0) AS DECIMAL(18,3)) AS supply,
+       coalesce(s.supply, 0) >= coalesce(d.demand, 0) AS covered,
+       CAST(greatest(coalesce(d.demand, 0) - coalesce(s.supply, 0), 0) AS DECIMAL(18,3)) AS gap
+FROM (SELECT material, sum(quantity) AS demand FROM clean GROUP BY material) d
+LEFT JOIN (SELECT material, """ + " + ".join(f"coalesce(loc_{loc}, 0)" for loc in SOURCE_PRIORITY)
+    + """ AS supply FROM (""" + _WIDE_STOCK + """)) s ON d.material = s.material
+""")
