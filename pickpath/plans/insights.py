@@ -20,7 +20,13 @@ from pickpath.functions.expressions import (
 )
 from pickpath.operators.projections import distinct_rows
 from pickpath.plans.cleaning import with_clean_lines as _wc
-from pickpath.rules import DEFAULT_RULES, PLANNING_LOCATIONS, SOURCE_PRIORITY, Rules
+from pickpath.plans.worklists import (
+    CUSTOMER_WORKLIST_SQL,
+    STAIRS_WORKLIST_SQL,
+    TRANSFER_WORKLIST_SQL,
+    WIDE_STOCK_SQL,
+)
+from pickpath.rules import DEFAULT_RULES, SOURCE_PRIORITY, Rules
 from pickpath.schemas import MOVEMENT_COLUMNS, QTY, REPORT_DATA_COLUMNS
 
 
@@ -434,22 +440,7 @@ FROM clean c JOIN stock s ON s.special_stock = 'E' AND s.storage_loc = '0004'
       IS NOT DISTINCT FROM c.document_number
 """)
 
-# The winning unreserved row per material and location: the greatest line_no.
-_LAST_UNRESERVED = """
-SELECT material, storage_loc, quantity FROM (
-  SELECT material, storage_loc, quantity,
-         row_number() OVER (PARTITION BY material, storage_loc ORDER BY line_no DESC) AS rn
-  FROM stock WHERE special_stock IS NULL) WHERE rn = 1
-"""
-
-_WIDE_STOCK = ("SELECT m.material, " + ", ".join(
-    f"CAST(CASE WHEN count(w.storage_loc) FILTER (WHERE w.storage_loc = '{loc}') = 0 THEN 0 "
-    f"ELSE max(w.quantity) FILTER (WHERE w.storage_loc = '{loc}') END AS DECIMAL(18,3)) AS loc_{loc}"
-    for loc in PLANNING_LOCATIONS)
-    + " FROM (SELECT DISTINCT material FROM stock) m LEFT JOIN (" + _LAST_UNRESERVED
-    + ") w ON m.material = w.material GROUP BY m.material")
-
-STOCK_BY_LOCATION_WIDE_SQL = _WIDE_STOCK
+STOCK_BY_LOCATION_WIDE_SQL = WIDE_STOCK_SQL
 
 MATERIAL_COVERAGE_SQL = _wc("""
 SELECT d.material, CAST(d.demand AS DECIMAL(18,3)) AS demand,
@@ -458,5 +449,37 @@ SELECT d.material, CAST(d.demand AS DECIMAL(18,3)) AS demand,
        CAST(greatest(coalesce(d.demand, 0) - coalesce(s.supply, 0), 0) AS DECIMAL(18,3)) AS gap
 FROM (SELECT material, sum(quantity) AS demand FROM clean GROUP BY material) d
 LEFT JOIN (SELECT material, """ + " + ".join(f"coalesce(loc_{loc}, 0)" for loc in SOURCE_PRIORITY)
-    + """ AS supply FROM (""" + _WIDE_STOCK + """)) s ON d.material = s.material
+    + """ AS supply FROM (""" + WIDE_STOCK_SQL + """)) s ON d.material = s.material
 """)
+
+# The three channel worklists of the day, one after the other.
+_ALL_WORKLISTS = " UNION ALL ".join(
+    f"SELECT * FROM ({sql})" for sql in (TRANSFER_WORKLIST_SQL, CUSTOMER_WORKLIST_SQL, STAIRS_WORKLIST_SQL))
+
+UNCOVERED_LINES_SQL = """
+SELECT channel, source_file, line_no, material, quantity,
+       CAST(""" + " + ".join(f"coalesce(loc_{loc}, 0)" for loc in ("0007", "0003", "0750", "0005", "0021",
+                                                                   "0024", "0010")) + """ AS DECIMAL(18,3))
+           AS total_unreserved,
+       CAST(quantity - greatest(""" + ", ".join(f"coalesce(loc_{loc}, 0)" for loc in SOURCE_PRIORITY) + """)
+           AS DECIMAL(18,3)) AS shortfall
+FROM (""" + _ALL_WORKLISTS + """) WHERE source_loc IS NULL
+"""
+
+DOUBLE_CLAIMED_STOCK_SQL = """
+SELECT material, source_loc, available, claimed, n_lines FROM (
+  SELECT material, source_loc,
+         CAST(max(CASE source_loc """ + " ".join(f"WHEN '{loc}' THEN loc_{loc}" for loc in SOURCE_PRIORITY) + """
+                  END) AS DECIMAL(18,3)) AS available,
+         CAST(sum(quantity) AS DECIMAL(18,3)) AS claimed, count(*) AS n_lines
+  FROM (""" + _ALL_WORKLISTS + """) WHERE source_loc IS NOT NULL GROUP BY material, source_loc)
+WHERE claimed > available
+"""
+
+RECIPIENT_BACKLOG_SQL = """
+SELECT p.plant, count(*) AS n_lines, count(DISTINCT t.document_number) AS n_documents,
+       CAST(sum(t.quantity) AS DECIMAL(18,3)) AS total_quantity, count(t.source_loc) AS sourced_lines
+FROM (""" + TRANSFER_WORKLIST_SQL + """) t
+LEFT JOIN (SELECT DISTINCT code, plant FROM partners WHERE kind = 'recipient') p ON t.recipient_number = p.code
+GROUP BY p.plant
+"""

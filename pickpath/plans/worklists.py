@@ -156,7 +156,8 @@ def all_worklists(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
 # cleaned due list.
 _LOCS = ("0004", "0005", "0007", "0003", "0024", "0010", "0750", "0021")
 
-_WIDE_STOCK_SQL = "SELECT material, " + ", ".join(
+# Unreserved stock per material in each planning location, the row with the greatest line_no winning.
+WIDE_STOCK_SQL = "SELECT material, " + ", ".join(
     f"CASE WHEN count(*) FILTER (WHERE special_stock IS NULL AND storage_loc = '{loc}') = 0 "
     f"THEN CAST(0 AS DECIMAL(18,3)) ELSE arg_max_null(quantity, line_no) "
     f"FILTER (WHERE special_stock IS NULL AND storage_loc = '{loc}') END AS loc_{loc}"
@@ -173,7 +174,7 @@ res AS (SELECT material, quantity,
 j3 AS (SELECT * FROM {family} x WHERE NOT EXISTS (SELECT 1 FROM res r
         WHERE r.material IS NOT DISTINCT FROM x.material AND r.quantity IS NOT DISTINCT FROM x.quantity
           AND r.doc IS NOT DISTINCT FROM x.document_number)),
-wide AS (""" + _WIDE_STOCK_SQL + """),
+wide AS (""" + WIDE_STOCK_SQL + """),
 j AS (SELECT x.*, """ + ", ".join(
     f"CASE WHEN w.material IS NULL THEN CAST(0 AS DECIMAL(18,3)) ELSE w.loc_{loc} END AS loc_{loc}"
     for loc in _LOCS) + """
