@@ -215,18 +215,26 @@ j4 AS (SELECT * FROM f7 x WHERE NOT EXISTS (SELECT 1 FROM replenishment r
 """ + _RANKED_SQL.format(last="j4"))
 
 
-def _customer_sql(channel: str, movement_check: bool) -> str:
-    body = f"""lines AS (SELECT * FROM clean WHERE channel = '{channel}'),
+def _customer_body(channel: str) -> str:
+    return f"""lines AS (SELECT * FROM clean WHERE channel = '{channel}'),
 hdr AS (SELECT l.*, l.document_number || ' ' || o.name AS header FROM lines l
         LEFT JOIN (SELECT DISTINCT code, name FROM partners WHERE kind = 'sales_office') o
         ON l.sales_office = o.code),
 """ + _SHARED_STEPS_SQL.format(family="f5")
-    last = "suf"
-    if movement_check:
-        body += """,
+
+
+# Material, sales document and signed quantity of each movement.
+_MOVEMENT_KEYS_SQL = """
 mv AS (SELECT trim(material) AS material,
               CASE WHEN header_text IS NOT NULL THEN split_part(header_text, ' ', 1) END AS doc, quantity
-       FROM movements),
+       FROM movements)"""
+
+
+def _customer_sql(channel: str, movement_check: bool) -> str:
+    body = _customer_body(channel)
+    last = "suf"
+    if movement_check:
+        body += "," + _MOVEMENT_KEYS_SQL + """,
 j5 AS (SELECT * FROM suf x WHERE NOT EXISTS (SELECT 1 FROM mv
         WHERE mv.material IS NOT DISTINCT FROM x.material AND mv.doc IS NOT DISTINCT FROM x.document_number
           AND mv.quantity IS NOT DISTINCT FROM x.quantity))
@@ -237,3 +245,18 @@ j5 AS (SELECT * FROM suf x WHERE NOT EXISTS (SELECT 1 FROM mv
 
 CUSTOMER_WORKLIST_SQL = _customer_sql("customer", True)
 STAIRS_WORKLIST_SQL = _customer_sql("stairs", False)
+
+
+ALREADY_POSTED_LINES_SQL = _with_clean(_customer_body("customer") + "," + _MOVEMENT_KEYS_SQL + """,
+mvk AS (SELECT material, doc, quantity, count(*) AS n FROM mv GROUP BY ALL)
+SELECT x.source_file, x.line_no, x.document_number, x.material, x.quantity, k.n AS n_movements
+FROM suf x JOIN mvk k ON k.material IS NOT DISTINCT FROM x.material
+  AND k.doc IS NOT DISTINCT FROM x.document_number AND k.quantity IS NOT DISTINCT FROM x.quantity
+""")
+
+SOURCE_LOCATION_PER_LINE_SQL = _with_clean("hdr AS (SELECT * FROM clean),\n" + _SHARED_STEPS_SQL.format(family="m")
+                                           + """
+SELECT source_file, line_no, channel, material, quantity, stock, mrp_controller, procurement_type,
+       loc_0004, loc_0007, loc_0003, loc_0750, loc_0005, source_loc
+FROM src
+""")
