@@ -59,6 +59,23 @@ def replenishment_needs(replenishment: DataFrame, stock: DataFrame, plant: str)
         "material", F.lit(plant).alias("plant"), (F.col("max_stock") - on).alias("quantity"))
 
 
+# Reference SQL (DuckDB) of the purchase-order proposal for plant 1510.
+PURCHASE_ORDER_PROPOSAL_SQL = """
+WITH lim AS (SELECT trim(material) AS material, max(max_stock) AS max_stock FROM replenishment
+             WHERE plant = '1510' GROUP BY 1),
+oh AS (SELECT trim(material) AS material, sum(quantity) AS on_hand FROM stock
+       WHERE special_stock IS NULL AND plant = '1510' GROUP BY 1),
+need AS (SELECT l.material, l.max_stock - coalesce(o.on_hand, 0) AS quantity FROM lim l
+         LEFT JOIN oh o ON l.material = o.material WHERE coalesce(o.on_hand, 0) < l.max_stock),
+ctrl AS (SELECT trim(material) AS material, min(mrp_controller) AS c FROM material_master GROUP BY 1),
+po AS (SELECT n.*, 'PO' || coalesce(c.c, 'NONE') AS order_number FROM need n LEFT JOIN ctrl c ON n.material = c.material)
+SELECT order_number, row_number() OVER (PARTITION BY order_number ORDER BY material) AS line_in_order, material,
+       CAST(quantity AS DECIMAL(18,3)) AS quantity, 'SZT' AS unit, 'NB' AS order_type,
+       DATE '2025-07-07' AS delivery_date, '1510' AS plant
+FROM po
+"""
+
+
 def purchase_order_proposal(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase order lines for replenishment materials below their maximum stock."""
     inputs = Inputs(spark, folder)

@@ -20,12 +20,7 @@ from pickpath.functions.expressions import (
 )
 from pickpath.operators.projections import distinct_rows
 from pickpath.plans.cleaning import with_clean_lines as _wc
-from pickpath.plans.worklists import (
-    CUSTOMER_WORKLIST_SQL,
-    STAIRS_WORKLIST_SQL,
-    TRANSFER_WORKLIST_SQL,
-    WIDE_STOCK_SQL,
-)
+from pickpath.plans.worklists import ALL_WORKLISTS_SQL, TRANSFER_WORKLIST_SQL, WIDE_STOCK_SQL
 from pickpath.rules import DEFAULT_RULES, SOURCE_PRIORITY, Rules
 from pickpath.schemas import MOVEMENT_COLUMNS, QTY, REPORT_DATA_COLUMNS
 
@@ -452,9 +447,6 @@ LEFT JOIN (SELECT material, """ + " + ".join(f"coalesce(loc_{loc}, 0)" for loc i
     + """ AS supply FROM (""" + WIDE_STOCK_SQL + """)) s ON d.material = s.material
 """)
 
-# The three channel worklists of the day, one after the other.
-_ALL_WORKLISTS = " UNION ALL ".join(
-    f"SELECT * FROM ({sql})" for sql in (TRANSFER_WORKLIST_SQL, CUSTOMER_WORKLIST_SQL, STAIRS_WORKLIST_SQL))
 
 UNCOVERED_LINES_SQL = """
 SELECT channel, source_file, line_no, material, quantity,
@@ -463,7 +455,7 @@ SELECT channel, source_file, line_no, material, quantity,
            AS total_unreserved,
        CAST(quantity - greatest(""" + ", ".join(f"coalesce(loc_{loc}, 0)" for loc in SOURCE_PRIORITY) + """)
            AS DECIMAL(18,3)) AS shortfall
-FROM (""" + _ALL_WORKLISTS + """) WHERE source_loc IS NULL
+FROM (""" + ALL_WORKLISTS_SQL + """) WHERE source_loc IS NULL
 """
 
 DOUBLE_CLAIMED_STOCK_SQL = """
@@ -472,7 +464,7 @@ SELECT material, source_loc, available, claimed, n_lines FROM (
          CAST(max(CASE source_loc """ + " ".join(f"WHEN '{loc}' THEN loc_{loc}" for loc in SOURCE_PRIORITY) + """
                   END) AS DECIMAL(18,3)) AS available,
          CAST(sum(quantity) AS DECIMAL(18,3)) AS claimed, count(*) AS n_lines
-  FROM (""" + _ALL_WORKLISTS + """) WHERE source_loc IS NOT NULL GROUP BY material, source_loc)
+  FROM (""" + ALL_WORKLISTS_SQL + """) WHERE source_loc IS NOT NULL GROUP BY material, source_loc)
 WHERE claimed > available
 """
 

@@ -260,3 +260,7 @@ SELECT source_file, line_no, channel, material, quantity, stock, mrp_controller,
        loc_0004, loc_0007, loc_0003, loc_0750, loc_0005, source_loc
 FROM src
 """)
+
+# The three channel worklists of the day, one after the other.
+ALL_WORKLISTS_SQL = " UNION ALL ".join(
+    f"SELECT * FROM ({sql})" for sql in (TRANSFER_WORKLIST_SQL, CUSTOMER_WORKLIST_SQL, STAIRS_WORKLIST_SQL))
