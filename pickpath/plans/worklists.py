@@ -264,3 +264,10 @@ FROM src
 # The three channel worklists of the day, one after the other.
 ALL_WORKLISTS_SQL = " UNION ALL ".join(
     f"SELECT * FROM ({sql})" for sql in (TRANSFER_WORKLIST_SQL, CUSTOMER_WORKLIST_SQL, STAIRS_WORKLIST_SQL))
+
+# The ranked transfer worklist cut into consecutive chunks of 500 rows.
+WORKLIST_CHUNKS_SQL = """
+SELECT source_file, line_no, position, (position - 1) // 500 AS chunk FROM (
+  SELECT source_file, line_no, row_number() OVER (ORDER BY rank, source_file, line_no) AS position
+  FROM (""" + TRANSFER_WORKLIST_SQL + """))
+"""
