@@ -96,6 +96,10 @@ def run_status_log(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Reference SQL (DuckDB): the exported materials are those of the transfer worklist, repeats kept.
+MATERIAL_LIST_EXPORT_SQL = "SELECT material FROM (" + wl.TRANSFER_WORKLIST_SQL + ")"
+
+
 def material_list_export(spark: SparkSession, folder: str) -> DataFrame:
     """The transfer worklist's materials exported as tab-separated text, read back."""
     frame = wl.transfer_worklist(Inputs(spark, folder))
