@@ -271,3 +271,6 @@ SELECT source_file, line_no, position, (position - 1) // 500 AS chunk FROM (
   SELECT source_file, line_no, row_number() OVER (ORDER BY rank, source_file, line_no) AS position
   FROM (""" + TRANSFER_WORKLIST_SQL + """))
 """
+
+# The daily run: the three worklists of the export day, each row carrying the run date.
+DAILY_WORKLIST_RUN_SQL = "SELECT DATE '2025-06-30' AS run_date, * FROM (" + ALL_WORKLISTS_SQL + ")"
