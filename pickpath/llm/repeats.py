@@ -308,11 +308,13 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     places = materialize(texts.where(F.col("n_bytes") >= length).select("data", "text_key", "n_bytes").mapInPandas(
         _find_anchors(length), "text_key long, n_bytes int, place int, anchor long, context long, before int, after int"),
         "anchors")
-    around = _repeated_contexts(places, texts, length)
+    # Both sides of these joins are written tables, so that Spark can split what a much copied text brings together.
+    around = materialize(_repeated_contexts(places, texts, length), "repeated-contexts")
     found = (places.join(around, CONTEXT)
              .groupBy("text_key", "n_bytes")
              .agg(F.collect_set(F.struct((F.col("place") - F.col("cut_before")).alias("start"),
                                          (F.col("place") + F.col("cut_after")).alias("end"))).alias("found")))
     kind = docs.schema["doc_id"].dataType.simpleString()
+    found = materialize(found, "repeated-spans")
     return texts.join(found, ["text_key", "n_bytes"], "left").select("doc_id", "data", "n_bytes", "found").mapInPandas(
         _remove, f"doc_id {kind}, n_bytes long, kept binary, spans array<struct<start: long, end: long>>")
