@@ -47,7 +47,15 @@ def _bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             weights = np.array([1 / len(w) / len(own) for w in own for _ in w])
             distinct, at = np.unique(buckets, return_inverse=True)
             rows.append((distinct, np.bincount(at, weights, len(distinct)) if len(distinct) else weights))
-        yield pd.DataFrame({"good": batch["good"], "buckets": [r[0] for r in rows], "weights": [r[1] for r in rows]})
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "good": batch["good"], "buckets": [r[0] for r in rows],
+                            "weights": [r[1] for r in rows]})
+
+
+def _train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One task trains on the whole sample and returns the finished model as a row."""
+    sample = pd.concat(list(batches), ignore_index=True).sort_values("doc_id", kind="stable")
+    model = QualityModel.train(list(zip(sample["good"], sample["buckets"], sample["weights"])))
+    yield pd.DataFrame({"shares": [model.shares.tobytes()], "constant": [model.constant]})
 
 
 class QualityModel:
@@ -109,10 +117,13 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Q
     """
     chosen = (labels.select("doc_id", F.col("quality").alias("good")).where("doc_id is not null and good in (0, 1)")
               .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    bags = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "good")
-            .mapInPandas(_bags, "good int, buckets array<int>, weights array<float>"))
-    rows = sorted((r["good"], r["buckets"], r["weights"]) for r in bags.collect())
-    return QualityModel.train([(g, np.array(b, np.int64), np.array(w)) for g, b, w in rows])
+    bags = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .withColumn("doc_id", F.xxhash64("doc_id"))
+            .mapInPandas(_bags, "doc_id long, good int, buckets array<int>, weights array<float>"))
+    trained = bags.repartition(1).mapInPandas(_train, "shares binary, constant double").first()
+    if trained is None:
+        return QualityModel.train([])
+    return QualityModel(np.frombuffer(bytes(trained["shares"])), trained["constant"])
 
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
