@@ -255,7 +255,7 @@ def _repeated_contexts(places: DataFrame, texts: DataFrame, length: int) -> Data
     contexts = places.groupBy(*CONTEXT).agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "n_bytes", "place")).alias("seen"))
     contexts = materialize(contexts, "contexts")
-    groups = contexts.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    groups = materialize(contexts.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), "groups")
     copied = contexts.where("n > 1").select(*CONTEXT, F.col("before").alias("cut_before"), F.col("after").alias("cut_after"))
     wanted = (contexts.join(groups, "anchor")
               .groupBy("seen.text_key", "seen.n_bytes")
