@@ -53,7 +53,10 @@ def _bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One task trains on the whole sample and returns the finished model as a row."""
-    sample = pd.concat(list(batches), ignore_index=True).sort_values("doc_id", kind="stable")
+    parts = [b for b in batches if len(b)]
+    if not parts:
+        return
+    sample = pd.concat(parts, ignore_index=True).sort_values("doc_id", kind="stable")
     model = QualityModel.train(list(zip(sample["good"], sample["buckets"], sample["weights"])))
     yield pd.DataFrame({"shares": [model.shares.tobytes()], "constant": [model.constant]})
 
