@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
-from pickpath.rules import DEFAULT_RULES
 from pickpath.session import output_dir
 
-RUN_DATE = DEFAULT_RULES.as_of
-
 
 def out_path(spark: SparkSession, folder: str, name: str) -> str:
-    """Where a job publishes table ``name`` for the inputs in ``folder``."""
-    base = os.path.basename(os.path.normpath(folder)) or "data"
-    return f"{output_dir(spark)}/{base}/{name}"
-
+    """Where a job publishes table ``name`` for the inputs in ``folder``.
 
-def run_date() -> dt.date:
-    return RUN_DATE
+    The folder's name is followed by a digest of its whole path, so equal names in different places stay apart.
+    """
+    whole = folder.rstrip("/")
+    return f"{output_dir(spark)}/{os.path.basename(whole) or 'data'}-{sha256(whole.encode()).hexdigest()[:12]}/{name}"

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickpath.jobs.common import out_path, run_date
+from pickpath.jobs.common import out_path
+from pickpath.rules import DEFAULT_RULES
 from pickpath.operators.filters import filter_by_status
 from pickpath.operators.windows import number_within
 from pickpath.plans.cleaning import clean_due_list
@@ -89,7 +90,7 @@ def run_status_log(spark: SparkSession, folder: str) -> DataFrame:
     lines = clean_due_list(Inputs(spark, folder).due_report)
     counts = lines.groupBy("channel").agg(F.count(F.lit(1)).alias("rows"),
                                           F.count_distinct("document_number").alias("documents"))
-    statuses = [{"run_date": run_date(), "channel": r["channel"], "status": "ok",
+    statuses = [{"run_date": DEFAULT_RULES.as_of, "channel": r["channel"], "status": "ok",
                  "rows": r["rows"], "documents": r["documents"]} for r in counts.collect()]
     path = out_path(spark, folder, "run_status_log")
     append_run_status(spark, statuses, path, ["run_date", "channel", "status", "rows", "documents", "error"])

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickpath.jobs.common import out_path, run_date
+from pickpath.jobs.common import out_path
 from pickpath.operators import documents as docs
 from pickpath.plans import insights
 from pickpath.plans import postings as post
 from pickpath.plans import worklists as wl
+from pickpath.rules import DEFAULT_RULES, Rules
 from pickpath.schemas import MOVEMENT_SCHEMA, POSTING_COLUMNS, QTY
 from pickpath.sinks.tables import read_snapshot, write_snapshot
 from pickpath.session import materialize
@@ -20,56 +21,51 @@ POSTED_DOCUMENTS = "posted_documents"
 REFUSED = "refused_lines"
 
 
-def _worklists(inputs: Inputs, channels) -> DataFrame:
+def _worklists(inputs: Inputs, channels, rules: Rules = DEFAULT_RULES) -> DataFrame:
     from pickpath.plans.cleaning import clean_due_list
-    clean = clean_due_list(inputs.due_report)
+    clean = clean_due_list(inputs.due_report, rules)
     if len(channels) > 1:
         # One flattening of the report feeds every channel.
         clean = materialize(clean, "clean-due-lines")
     frames = {}
     if "transfer" in channels:
-        frames["transfer"] = wl.transfer_worklist(inputs, clean=clean)
+        frames["transfer"] = wl.transfer_worklist(inputs, rules, clean)
     if "customer" in channels:
-        frames["customer"] = wl.customer_worklist(inputs, clean=clean)
+        frames["customer"] = wl.customer_worklist(inputs, rules, clean)
     if "stairs" in channels:
-        frames["stairs"] = wl.stairs_worklist(inputs, clean=clean)
+        frames["stairs"] = wl.stairs_worklist(inputs, rules, clean)
     return wl.combine_channels(frames)
 
 
 def _publish_postings(spark: SparkSession, folder: str, worklists: DataFrame, inputs: Inputs,
-                      channels) -> DataFrame:
+                      channels, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Write postings, the posted documents and refused lines per channel; return the postings."""
     postings = post.posting_run(worklists, inputs.approvals, inputs.partners, inputs.bins,
-                                channels=channels)
-    day = run_date()
+                                rules, channels)
+    day = rules.as_of
     path = out_path(spark, folder, POSTINGS)
-    (postings.withColumn("run_date", F.lit(day)).orderBy("run_order").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("run_date", "channel").parquet(path))
+    write_snapshot(postings, path, day, channels)
     published = read_snapshot(spark, path, day, list(channels)).select(*POSTING_COLUMNS)
     documents = published.where(F.col("leg") == "313").groupBy("channel", "document_number").agg(
         F.first("document_header").alias("document_header"), F.count(F.lit(1)).alias("lines"))
-    (documents.withColumn("run_date", F.lit(day)).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("run_date", "channel")
-        .parquet(out_path(spark, folder, POSTED_DOCUMENTS)))
-    refused = post.refused_lines(worklists, inputs.approvals).select(
+    write_snapshot(documents, out_path(spark, folder, POSTED_DOCUMENTS), day, channels)
+    refused = post.refused_lines(worklists, inputs.approvals, rules).select(
         "channel", "source_file", "line_no", "document_number", "doc_position", "material")
-    (refused.withColumn("run_date", F.lit(day)).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("run_date", "channel")
-        .parquet(out_path(spark, folder, REFUSED)))
+    write_snapshot(refused, out_path(spark, folder, REFUSED), day, channels)
     return published
 
 
-def posting_run(spark: SparkSession, folder: str) -> DataFrame:
+def posting_run(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Approved transfer and customer lines as two-leg postings to staging, published for the day."""
     inputs = Inputs(spark, folder)
     channels = ("transfer", "customer")
-    return _publish_postings(spark, folder, _worklists(inputs, channels), inputs, channels)
+    return _publish_postings(spark, folder, _worklists(inputs, channels, rules), inputs, channels, rules)
 
 
-def stairs_posting_run(spark: SparkSession, folder: str) -> DataFrame:
+def stairs_posting_run(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Approved stairs lines as postings, published under channel stairs."""
     inputs = Inputs(spark, folder)
-    return _publish_postings(spark, folder, _worklists(inputs, ("stairs",)), inputs, ("stairs",))
+    return _publish_postings(spark, folder, _worklists(inputs, ("stairs",), rules), inputs, ("stairs",), rules)
 
 
 def _approved(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,3 +192,42 @@ def goods_issue_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents with text, plant and cost centre."""
     inputs = Inputs(spark, folder)
     return post.issue_documents(inputs.movements, inputs.partners)
+
+
+#: The same in SQL, over a table posting_run (document_number, material, leg, quantity) and the movements.
+RESUME_POSTING_RUN_SQL = f"""
+WITH planned AS (
+  SELECT document_number, trim(material) AS material, leg, quantity, count(*) AS planned
+  FROM ({post.POSTING_RUN_SQL}) GROUP BY ALL),
+booked AS (
+  SELECT split_part(header_text, ' ', 1) AS document_number, trim(material) AS material, movement_type AS leg,
+         abs(quantity) AS quantity, count(*) AS booked
+  FROM (SELECT DISTINCT * FROM movements)
+  WHERE movement_type IN ('313', '315') AND header_text IS NOT NULL GROUP BY ALL)
+SELECT p.document_number, p.material, p.leg, p.quantity, planned, coalesce(booked, 0) AS booked,
+       planned - coalesce(booked, 0) AS open_postings
+FROM planned p LEFT JOIN booked b
+  ON p.document_number = b.document_number AND p.material = b.material AND p.leg = b.leg
+     AND p.quantity IS NOT DISTINCT FROM b.quantity
+WHERE planned > coalesce(booked, 0)
+"""
+
+
+def resume_posting_run(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Postings of the day still to be entered after an interrupted run, by document, material, leg and quantity.
+
+    Planned postings are counted against the movements that name their document. A leg is open as often as it is
+    planned more often than booked; movements that overlapping exports repeat count once.
+    """
+    key = ["document_number", "material", "leg", "quantity"]
+    planned = (posting_run(spark, folder, rules).withColumn("material", F.trim("material"))
+               .groupBy(*key).agg(F.count(F.lit(1)).alias("planned")))
+    moved = Inputs(spark, folder).movements.distinct().where(
+        F.col("movement_type").isin(rules.outbound_movement, rules.inbound_movement) & F.col("header_text").isNotNull())
+    booked = (moved.select(F.substring_index("header_text", " ", 1).alias("document_number"),
+                           F.trim("material").alias("material"), F.col("movement_type").alias("leg"),
+                           F.abs("quantity").cast(planned.schema["quantity"].dataType).alias("quantity"))
+              .groupBy(*key).agg(F.count(F.lit(1)).alias("booked")))
+    both = planned.alias("p").join(booked.alias("b"), [F.col(f"p.{k}").eqNullSafe(F.col(f"b.{k}")) for k in key], "left")
+    found = both.select(*[f"p.{k}" for k in key], "planned", F.coalesce("booked", F.lit(0)).cast("long").alias("booked"))
+    return found.withColumn("open_postings", F.col("planned") - F.col("booked")).where("open_postings > 0")

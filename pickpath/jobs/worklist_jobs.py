@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickpath.jobs.common import out_path, run_date
+from pickpath.jobs.common import out_path
 from pickpath.operators.allocation import depleting_allocation as allocate_depleting
 from pickpath.operators.documents import channel_order
 from pickpath.operators.reconcile import (
@@ -26,7 +26,7 @@ from pickpath.plans.worklists import (
     locate_sources,
 )
 from pickpath.plans import worklists as wl
-from pickpath.rules import DEFAULT_RULES
+from pickpath.rules import DEFAULT_RULES, Rules
 from pickpath.schemas import QTY, WORKLIST_COLUMNS, WORKLIST_TABLE_COLUMNS
 from pickpath.sinks.tables import append_run_status, read_snapshot, write_snapshot
 from pickpath.sinks.workbooks import column_widths, write_workbooks
@@ -35,68 +35,71 @@ from pickpath.tables import Inputs
 
 SNAPSHOTS = "worklist_snapshots"
 RUN_LOG = "run_status"
+QUARANTINE = "due_report_quarantine"
 WORKBOOKS = "worklist_workbooks"
 # Tie breakers after the rank: repeated rows of one line share a rank.
 RANK_TIES = ("source_file", "line_no", "mrp_controller", "procurement_type")
 
 
 def clean_due_list(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed, flattened due lines with the site exclusions applied."""
-    return clean_lines(Inputs(spark, folder).due_report)
+    """Typed, flattened due lines with the site exclusions applied; cells that don't parse go to a quarantine table."""
+    report = Inputs(spark, folder).due_report
+    insights.quarantine(report).write.mode("overwrite").parquet(out_path(spark, folder, QUARANTINE))
+    return clean_lines(report)
 
 
 def _publish_channel(spark: SparkSession, folder: str, channel: str, frame: DataFrame,
                      day: dt.date) -> DataFrame:
     path = out_path(spark, folder, SNAPSHOTS)
-    write_snapshot(wl.sort_worklist(frame.drop("channel")), path, day, channel)
+    write_snapshot(frame.withColumn("channel", F.lit(channel)), path, day, [channel])
     return read_snapshot(spark, path, day, [channel]).select(*WORKLIST_TABLE_COLUMNS)
 
 
-def transfer_worklist(spark: SparkSession, folder: str) -> DataFrame:
+def transfer_worklist(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Transfer lines to stage, published as the day's transfer snapshot."""
-    frame = wl.transfer_worklist(Inputs(spark, folder))
-    return _publish_channel(spark, folder, "transfer", frame, run_date())
+    frame = wl.transfer_worklist(Inputs(spark, folder), rules)
+    return _publish_channel(spark, folder, "transfer", frame, rules.as_of)
 
 
-def customer_worklist(spark: SparkSession, folder: str) -> DataFrame:
+def customer_worklist(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Customer lines not yet staged or posted, published as the day's customer snapshot."""
-    frame = wl.customer_worklist(Inputs(spark, folder))
-    return _publish_channel(spark, folder, "customer", frame, run_date())
+    frame = wl.customer_worklist(Inputs(spark, folder), rules)
+    return _publish_channel(spark, folder, "customer", frame, rules.as_of)
 
 
-def stairs_worklist(spark: SparkSession, folder: str) -> DataFrame:
+def stairs_worklist(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Stairs-channel lines, published as the day's stairs snapshot."""
-    frame = wl.stairs_worklist(Inputs(spark, folder))
-    return _publish_channel(spark, folder, "stairs", frame, run_date())
+    frame = wl.stairs_worklist(Inputs(spark, folder), rules)
+    return _publish_channel(spark, folder, "stairs", frame, rules.as_of)
 
 
-def daily_worklist_run(spark: SparkSession, folder: str) -> DataFrame:
+def daily_worklist_run(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The daily collection run: three channel snapshots and one log row per channel.
 
     A channel that fails is logged with its error and leaves no output; the
     other channels still run.  Returns the day's published rows.
     """
     inputs = Inputs(spark, folder)
-    day = run_date()
+    day = rules.as_of
     # One flattening of the report feeds all three channels.
-    clean = materialize(clean_lines(inputs.due_report), "clean-due-lines")
+    clean = materialize(clean_lines(inputs.due_report, rules), "clean-due-lines")
     builders = {
-        "transfer": lambda: wl.transfer_worklist(inputs, DEFAULT_RULES, clean),
-        "customer": lambda: wl.customer_worklist(inputs, DEFAULT_RULES, clean),
-        "stairs": lambda: wl.stairs_worklist(inputs, DEFAULT_RULES, clean),
+        "transfer": lambda: wl.transfer_worklist(inputs, rules, clean),
+        "customer": lambda: wl.customer_worklist(inputs, rules, clean),
+        "stairs": lambda: wl.stairs_worklist(inputs, rules, clean),
     }
     path = out_path(spark, folder, SNAPSHOTS)
     statuses = []
     for channel in CHANNELS:
         started = dt.datetime.now().replace(microsecond=0)
         try:
-            write_snapshot(wl.sort_worklist(builders[channel]().drop("channel")), path, day, channel)
+            write_snapshot(builders[channel]().withColumn("channel", F.lit(channel)), path, day, [channel])
             rows = read_snapshot(spark, path, day, [channel]).count()
             statuses.append({"run_date": day, "channel": channel, "started_at": started,
                              "status": "ok", "rows": rows})
         except Exception as exc:
             statuses.append({"run_date": day, "channel": channel, "started_at": started,
-                             "status": "failed", "error": f"{type(exc).__name__}: {exc}"[:500]})
+                             "status": "failed", "error": f"{type(exc).__name__}: {exc}"})
     append_run_status(spark, statuses, out_path(spark, folder, RUN_LOG),
                       ["run_date", "channel", "started_at", "status", "rows", "error"])
     ok = [s["channel"] for s in statuses if s["status"] == "ok"]
@@ -233,7 +236,7 @@ def approx_distinct_materials(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct materials per channel (HyperLogLog++, 2% relative error)."""
     lines = clean_lines(Inputs(spark, folder).due_report)
     return lines.groupBy("channel").agg(
-        F.approx_count_distinct("material", rsd=0.02).cast("double").alias("distinct_materials"))
+        F.approx_count_distinct("material", rsd=0.01).cast("double").alias("distinct_materials"))
 
 
 def approx_quantity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,7 +289,7 @@ def worklist_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     and column width) is published next to the files and returned.
     """
     rows = daily_worklist_run(spark, folder)
-    day = run_date()
+    day = rules.as_of
     base = f"{out_path(spark, folder, WORKBOOKS)}/run_date={day.isoformat()}"
     widths_path = base + "/manifest"
     (column_widths(rows, "channel", WORKLIST_COLUMNS, keys=CHANNELS)

@@ -71,14 +71,6 @@ def locate_sources(lines: DataFrame, inputs: Inputs, rules: Rules = DEFAULT_RULE
     return choose_source_location(out, rules.source_priority)
 
 
-def sort_worklist(df: DataFrame) -> DataFrame:
-    """The worklist in review order: goods-issue date (nulls last), document, file, line.
-
-    A global sort (range-partitioned), for writing or showing the rows in order.
-    """
-    return df.orderBy(*rank_order())
-
-
 def rank_worklist(df: DataFrame) -> DataFrame:
     """Add ``rank``: goods-issue date (nulls last), document, file and line.
 
