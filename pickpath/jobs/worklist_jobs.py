@@ -73,12 +73,8 @@ def stairs_worklist(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RUL
     return _publish_channel(spark, folder, "stairs", frame, rules.as_of)
 
 
-def daily_worklist_run(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The daily collection run: three channel snapshots and one log row per channel.
-
-    A channel that fails is logged with its error and leaves no output; the
-    other channels still run.  Returns the day's published rows.
-    """
+def _publish_day(spark: SparkSession, folder: str, rules: Rules) -> dict[str, str | None]:
+    """Publish the day's three snapshots and log each; returns every channel's error, None where it went well."""
     inputs = Inputs(spark, folder)
     day = rules.as_of
     # One flattening of the report feeds all three channels.
@@ -102,8 +98,21 @@ def daily_worklist_run(spark: SparkSession, folder: str, rules: Rules = DEFAULT_
                              "status": "failed", "error": f"{type(exc).__name__}: {exc}"})
     append_run_status(spark, statuses, out_path(spark, folder, RUN_LOG),
                       ["run_date", "channel", "started_at", "status", "rows", "error"])
-    ok = [s["channel"] for s in statuses if s["status"] == "ok"]
-    return read_snapshot(spark, path, day, ok).select("run_date", *WORKLIST_TABLE_COLUMNS)
+    return {s["channel"]: s.get("error") for s in statuses}
+
+
+def daily_worklist_run(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The daily collection run: three channel snapshots and one log row per channel.
+
+    A channel that fails is logged with its error and leaves no output; the
+    other channels still run.  Returns the day's published rows.
+    """
+    errors = _publish_day(spark, folder, rules)
+    ok = [channel for channel, error in errors.items() if error is None]
+    if not ok:
+        raise RuntimeError(f"no channel could be published: {errors}")
+    return read_snapshot(spark, out_path(spark, folder, SNAPSHOTS), rules.as_of, ok).select(
+        "run_date", *WORKLIST_TABLE_COLUMNS)
 
 
 def worklists_of_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,16 +289,21 @@ def worklist_chunks(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("source_file", "line_no", "position", "chunk")
 
 
-def worklist_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+def worklist_workbooks(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The day's reviewable worklists as one workbook per channel, and their manifest.
 
     Rows are the published rows of the daily run in rank order, with the 26
     worklist columns as captions; a channel without rows still gets a file
-    with captions.  The manifest (one row per channel and column: row count
-    and column width) is published next to the files and returned.
+    with captions.  A channel that could not be computed stops the job, so its
+    workbook never looks like one of a quiet day.  The manifest (one row per
+    channel and column: row count and column width) is published next to the
+    files and returned.
     """
-    rows = daily_worklist_run(spark, folder)
+    failed = {channel: error for channel, error in _publish_day(spark, folder, rules).items() if error}
+    if failed:
+        raise RuntimeError(f"no workbooks, as channels failed: {failed}")
     day = rules.as_of
+    rows = read_snapshot(spark, out_path(spark, folder, SNAPSHOTS), day).select(*WORKLIST_TABLE_COLUMNS)
     base = f"{out_path(spark, folder, WORKBOOKS)}/run_date={day.isoformat()}"
     widths_path = base + "/manifest"
     (column_widths(rows, "channel", WORKLIST_COLUMNS, keys=CHANNELS)
