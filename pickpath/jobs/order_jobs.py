@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickpath.jobs.common import out_path
-from pickpath.rules import DEFAULT_RULES
 from pickpath.operators.filters import filter_by_status
 from pickpath.operators.windows import number_within
 from pickpath.plans.cleaning import clean_due_list
@@ -77,12 +76,12 @@ FROM po
 """
 
 
-def purchase_order_proposal(spark: SparkSession, folder: str) -> DataFrame:
+def purchase_order_proposal(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Purchase order lines for replenishment materials below their maximum stock."""
     inputs = Inputs(spark, folder)
-    plant = DEFAULT_RULES.customer_plant
+    plant = rules.customer_plant
     needs = replenishment_needs(inputs.replenishment, inputs.stock, plant)
-    return purchase_order_lines(needs, inputs.material_master)
+    return purchase_order_lines(needs, inputs.material_master, rules)
 
 
 def run_status_log(spark: SparkSession, folder: str) -> DataFrame:

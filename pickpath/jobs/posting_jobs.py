@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickpath.jobs.common import out_path
+from pickpath.jobs.order_jobs import purchase_order_proposal
 from pickpath.operators import documents as docs
 from pickpath.plans import insights
+from pickpath.plans import interface_files as files
 from pickpath.plans import postings as post
 from pickpath.plans import worklists as wl
 from pickpath.rules import DEFAULT_RULES, Rules
@@ -19,6 +21,8 @@ from pickpath.tables import Inputs
 POSTINGS = "postings"
 POSTED_DOCUMENTS = "posted_documents"
 REFUSED = "refused_lines"
+REFUSED_ISSUES = "refused_issue_lines"
+INTERFACE_FILES = "interface_files"
 
 
 def _worklists(inputs: Inputs, channels, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -231,3 +235,26 @@ def resume_posting_run(spark: SparkSession, folder: str, rules: Rules = DEFAULT_
     both = planned.alias("p").join(booked.alias("b"), [F.col(f"p.{k}").eqNullSafe(F.col(f"b.{k}")) for k in key], "left")
     found = both.select(*[f"p.{k}" for k in key], "planned", F.coalesce("booked", F.lit(0)).cast("long").alias("booked"))
     return found.withColumn("open_postings", F.col("planned") - F.col("booked")).where("open_postings > 0")
+
+
+def posting_interface_export(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The day's postings, goods issues and purchase orders as text files for a posting interface.
+
+    Each document type is a folder of text files, whose lines are in order when the files are read by name. Refused
+    goods-issue lines go to a table with the reason. A rerun replaces the day's files, also by empty ones.
+    """
+    inputs = Inputs(spark, folder)
+    day = f"run_date={rules.as_of.isoformat()}"
+    issues = materialize(files.checked_issue_lines(inputs.issue_lines, inputs.issue_documents), "issue-lines")
+    (issues.where("refused is not null").select("line_no", "issue_no", "material", "quantity", "refused")
+     .write.mode("overwrite").parquet(f"{out_path(spark, folder, REFUSED_ISSUES)}/{day}"))
+    lines = materialize(
+        files.interface_lines(posting_run(spark, folder, rules), "transfer", files.TRANSFER_FIELDS, ["run_order"])
+        .unionByName(files.interface_lines(issues.where("refused is null"), "goods_issue", files.ISSUE_FIELDS,
+                                           ["issue_no", "line_no"]))
+        .unionByName(files.interface_lines(purchase_order_proposal(spark, folder, rules), "purchase_order",
+                                           files.ORDER_FIELDS, ["order_number", "line_in_order"])), "interface-lines")
+    for kind in ("transfer", "goods_issue", "purchase_order"):
+        (lines.where(F.col("document_type") == kind).repartitionByRange("line_no").sortWithinPartitions("line_no")
+         .select("record").write.mode("overwrite").text(f"{out_path(spark, folder, INTERFACE_FILES)}/{day}/{kind}"))
+    return lines

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickpath.jobs.common import out_path
 from pickpath.operators.allocation import depleting_allocation as allocate_depleting
+from pickpath.operators.allocation import allocate_demands
 from pickpath.operators.documents import channel_order
+from pickpath.operators.filters import drop_distant_stockouts
 from pickpath.operators.reconcile import (
     attach_labels,
     count_posting_movements,
@@ -18,7 +21,7 @@ from pickpath.operators.reconcile import (
     stock_by_location,
 )
 from pickpath.operators.windows import fill_down
-from pickpath.plans import insights
+from pickpath.plans import insights, stock_levels
 from pickpath.plans.cleaning import clean_due_list as clean_lines
 from pickpath.plans.worklists import (
     CHANNELS,
@@ -37,6 +40,8 @@ SNAPSHOTS = "worklist_snapshots"
 RUN_LOG = "run_status"
 QUARANTINE = "due_report_quarantine"
 WORKBOOKS = "worklist_workbooks"
+# The last five working days up to the export day.
+BACKFILL_DAYS = tuple(dt.date(2025, 6, day) for day in (24, 25, 26, 27, 30))
 # Tie breakers after the rank: repeated rows of one line share a rank.
 RANK_TIES = ("source_file", "line_no", "mrp_controller", "procurement_type")
 
@@ -281,6 +286,49 @@ def depleting_allocation(spark: SparkSession, folder: str) -> DataFrame:
                       F.col("remaining_after").cast(QTY).alias("remaining_after"))
 
 
+def hot_material_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Open demands of all channels served in order from the supply lots, each unit promised once."""
+    inputs = Inputs(spark, folder)
+    return allocate_demands(inputs.open_demands, inputs.supply_lots).select(
+        "line_no", "channel", "material", "quantity", "allocated_loc", "remaining_after")
+
+
+def stock_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock at the end of each day with movements, per material, plant and location."""
+    inputs = Inputs(spark, folder)
+    return stock_levels.stock_history(inputs.stock, inputs.movements)
+
+
+def stock_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock left after each goods-issue date, and the date on which each material runs out."""
+    inputs = Inputs(spark, folder)
+    return stock_levels.stock_projection(clean_lines(inputs.due_report), stock_by_location(inputs.stock),
+                                         inputs.production_orders)
+
+
+def worklist_backfill(spark: SparkSession, folder: str, days: Sequence[dt.date] = BACKFILL_DAYS,
+                      rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The channel worklists of past ``days`` as runs on those days would give them, each published as its day's snapshot.
+
+    A day's run sees only movements entered by then. Due list, master data and stock are today's.
+    """
+    inputs = Inputs(spark, folder)
+    # The last day drops the fewest lines; the others drop theirs from what it keeps.
+    clean = materialize(clean_lines(inputs.due_report, rules.with_(as_of=max(days))), "clean-due-lines")
+    path = out_path(spark, folder, SNAPSHOTS)
+    for day in days:
+        own = rules.with_(as_of=day)
+        lines = drop_distant_stockouts(clean, own)
+        entered = inputs.movements.where(F.to_date("entered_at") <= F.lit(day))
+        write_snapshot(wl.combine_channels({
+            "transfer": wl.transfer_worklist(inputs, own, lines),
+            "customer": wl.customer_worklist(inputs, own, lines, entered),
+            "stairs": wl.stairs_worklist(inputs, own, lines)}), path, day, CHANNELS)
+    return spark.read.parquet(path).where(F.col("run_date").isin(list(days))).select(
+        "run_date", "channel", "source_file", "line_no", "document_number", "doc_position", "material", "quantity",
+        "header", "source_loc", "rank")
+
+
 def worklist_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """The ranked transfer worklist cut into consecutive chunks of 500 rows."""
     from pickpath.operators.windows import assign_chunks

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pickpath.rules import DEFAULT_RULES, Rules
+from pickpath.operators.documents import channel_order
+from pickpath.operators.windows import number_within
+from pickpath.rules import DEFAULT_RULES
 
 
 def choose_source_location(df: DataFrame, priority: Sequence[str] = DEFAULT_RULES.source_priority,
@@ -101,27 +103,30 @@ def depleting_allocation(lines: DataFrame, priority: Sequence[str] = DEFAULT_RUL
     batches with the running stock as the only state.  Memory per task stays
     at one batch however many lines a material has.
 
-    Lines that can never be allocated skip the scan: those without a
-    quantity, and those larger than any stock the material can ever hold
-    at one location (its largest starting stock plus everything its
-    negative lines could give back).  This is exact, and it shortens the
-    scan of a hot material whose stock runs out early.
+    Lines that can't be allocated skip the scan, so its length follows the
+    stock and not the number of lines (lines of quantity zero aside).  Those are:
+
+    - lines without a quantity, and those larger than any stock the material
+      can ever hold at one location;
+    - of a material without negative lines, all lines of one quantity q after
+      the first ``stock / q + 1``: one of these failed, and stock never rises again.
     """
     loc_cols = [f"loc_{loc}" for loc in priority]
     cols = list(dict.fromkeys([*keep, *order, *ties, *loc_cols]))
-    base = lines.select(*cols)
-    start = F.greatest(*[F.coalesce(F.col(c), F.lit(0)) for c in loc_cols])
-    bounds = base.groupBy(F.col("material").alias("_b_material")).agg(
-        (F.max(start) + F.coalesce(F.sum(F.when(F.col("quantity") < 0, -F.col("quantity"))), F.lit(0)))
-        .alias("_bound"))
-    bounded = base.join(bounds, base["material"].eqNullSafe(bounds["_b_material"]), "left")
-    possible = F.col("quantity").isNotNull() & (F.col("quantity") <= F.col("_bound"))
-    candidates = bounded.where(possible).select(*cols)
-    never = bounded.where(~possible | possible.isNull()).select(
+    numbered = number_within(lines.select(*cols), ["material", "quantity"], list(order), "_nth", ties=list(ties))
+    held = [F.greatest(F.coalesce(F.col(c), F.lit(0)), F.lit(0)) for c in loc_cols]
+    bounds = numbered.groupBy(F.col("material").alias("_b_material")).agg(
+        F.max(F.greatest(*held)).alias("_largest"), F.max(sum(held[1:], held[0])).alias("_stock"),
+        F.coalesce(F.sum(F.when(F.col("quantity") < 0, -F.col("quantity"))), F.lit(0)).alias("_returned"))
+    bounded = numbered.join(bounds, numbered["material"].eqNullSafe(bounds["_b_material"]), "left")
+    possible = F.coalesce((F.col("quantity") <= F.col("_largest") + F.col("_returned")) & (
+        (F.col("quantity") <= 0) | (F.col("_returned") > 0)
+        | ((F.col("_nth") - 1) * F.col("quantity") <= F.col("_stock"))), F.lit(False))
+    never = bounded.where(~possible).select(
         *keep, F.lit(None).cast("string").alias("allocated_loc"),
         F.lit(None).cast(DEPLETION_FIELDS["remaining_after"].dataType).alias("remaining_after"))
-    prepared = (candidates.repartition("material")
-                          .sortWithinPartitions("material", *order, *ties))
+    prepared = (bounded.where(possible).select(*cols).repartition("material")
+                       .sortWithinPartitions("material", *order, *ties))
     out_schema = T.StructType([prepared.schema[c] for c in keep] + list(DEPLETION_FIELDS))
     keep_list = list(keep)
     prio = list(priority)
@@ -154,3 +159,19 @@ def depleting_allocation(lines: DataFrame, priority: Sequence[str] = DEFAULT_RUL
             yield pa.RecordBatch.from_arrays(arrays, names=[*keep_list, "allocated_loc", "remaining_after"])
 
     return prepared.mapInArrow(scan, out_schema).unionByName(never)
+
+
+def allocate_demands(demands: DataFrame, lots: DataFrame,
+                     priority: Sequence[str] = DEFAULT_RULES.source_priority) -> DataFrame:
+    """Serve open demands from the summed lots of each location, consuming stock.
+
+    Transfer lines come first, then customer and stairs lines; within a channel by goods-issue date (none last),
+    document and line.  Adds allocated_loc and remaining_after (see ``depleting_allocation``).
+    """
+    stock = lots.groupBy(F.col("material").alias("_material")).agg(*[
+        F.sum(F.when(F.col("storage_loc") == loc, F.col("quantity"))).alias(f"loc_{loc}") for loc in priority])
+    lines = (demands.join(stock, F.col("material") == F.col("_material"), "left")
+             .withColumns({"_channel_order": channel_order(), "_undated": F.col("goods_issue_date").isNull()}))
+    return depleting_allocation(
+        lines, priority, order=("_channel_order", "_undated", "goods_issue_date", "document_number", "line_no"), ties=(),
+        keep=("line_no", "channel", "material", "quantity"))

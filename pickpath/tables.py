@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "due_report", "material_master", "stock", "movements", "material_labels",
     "replenishment", "partners", "approvals", "bins", "receipts",
-    "production_orders", "kanban_cycles",
+    "production_orders", "kanban_cycles", "issue_documents", "issue_lines",
+    "open_demands", "supply_lots",
 )
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from pickpath.functions.expressions import (
@@ -210,7 +211,8 @@ def test_distinct_rows_switches_mark_and_counts(spark):
     assert got == sorted([("1,5", "A", 2), (None, "B", 2)], key=str)
 
 
-def test_depleting_allocation_matches_sequential_brute_force(spark):
+@pytest.mark.parametrize("returns", [True, False])
+def test_depleting_allocation_matches_sequential_brute_force(spark, returns):
     import random
     rng = random.Random(7)
     prio = ["0007", "0003", "0750", "0005"]
@@ -220,7 +222,7 @@ def test_depleting_allocation_matches_sequential_brute_force(spark):
     for i in range(600):
         material = "HOT" if rng.random() < 0.4 else rng.choice(["M1", "M2", "M3"])
         roll = rng.random()
-        qty = None if roll < 0.05 else Decimal(-rng.randint(1, 5)) if roll < 0.1 else \
+        qty = None if roll < 0.05 else Decimal(-rng.randint(1, 5) if returns else 0) if roll < 0.1 else \
             Decimal(rng.randint(50, 90)) if roll < 0.2 else Decimal(rng.randint(0, 9)) + Decimal("0.5")
         rows.append(("customer", f"f{i % 3}", i, material, qty, i % 2, rng.randint(1, 50), *stock[material]))
     df = spark.createDataFrame(rows, "channel string, source_file string, line_no long, material string, "
