@@ -47,6 +47,11 @@ def luhn(digits: str) -> bool:
     return (sum(int(d) for d in digits[::-2]) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
+def is_address(item: str) -> bool:
+    """Whether each part is at most 255, however many zeros lead it."""
+    return all(len(p) < 4 and int(p or 0) < 256 for p in (part.lstrip("0") for part in item.split(".")))
+
+
 def _emails(text: str) -> Iterator[tuple[str, int, int]]:
     """Each @ with the local part before it and the domain after it; every character is looked at once."""
     low, at = 0, text.find("@")
@@ -63,7 +68,7 @@ def find_items(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all items of the four kinds, in characters, by start and then kind."""
     found = list(_emails(text))
     if DIGIT.search(text):
-        found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [("ip", *m.span()) for m in IP.finditer(text) if is_address(m[0])]
         for m in CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 12 <= len(digits) <= 19 and luhn(digits):

@@ -133,6 +133,12 @@ def test_personal_data_is_found_and_hidden(spark):
     assert "[TERM] [EMAIL]" in clean[0] and clean[100] is None and clean[9] == made[5][1]
 
 
+def test_address_parts_of_any_length():
+    found = "0" * 9000 + "1.2.3.255"
+    assert find_items(found) == [("ip", 0, len(found))]
+    assert find_items("1.2.3.256 1.2.3." + "9" * 9000) == []
+
+
 def test_quality_verdicts_match_plain_counts(docs):
     got = {r["doc_id"]: r for r in judge_quality(docs).collect()}
     for row in rows():
