@@ -78,49 +78,39 @@ def find_items(text: str) -> list[tuple[str, int, int]]:
 
 
 def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(item, term, context, first) for the words around each item, once for each document and item.
-
-    first is 1 in one of a document's rows for a term and 0 in its others.
-    """
+    """(item, term, context) for the words around each item, once for each document and item."""
     for batch in batches:
         rows = []
         for text in batch["text"]:
-            own, met = {}, set()
+            own = {}
             for kind, start, end in find_items(text or ""):
                 before = TERM.findall(text[max(0, start - 40 * NEAR):start])[-NEAR:]
                 after = TERM.findall(text[end:end + 40 * NEAR])[:NEAR]
                 words = [w.lower() for w in before + after]
                 context = xxhash.xxh64_intdigest(" ".join(words)) >> 1
                 own |= {(f"{kind}:{text[start:end].lower()}", w): context for w in words}
-            for (item, term), context in own.items():
-                rows.append((item, term, context, int(term not in met)))
-                met.add(term)
-        yield pd.DataFrame(rows, columns=["item", "term", "context", "first"])
+            rows += [(item, term, context) for (item, term), context in own.items()]
+        yield pd.DataFrame(rows, columns=["item", "term", "context"])
+
+
+def _words(docs: DataFrame, *keys) -> DataFrame:
+    """Each document's different words (term), once, beside ``keys``."""
+    found = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]{4,}"), F.lit(0))
+    return docs.select(*keys, F.explode(F.array_distinct(found)).alias("term"))
 
 
 def revealing_terms(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """(term, item, disclosure) for words that give away an item, estimated over all of ``docs`` (text)."""
-    near = materialize(docs.select("text").mapInPandas(_neighbours, "item string, term string, context long, first int"),
-                       "neighbours")
+    near = materialize(docs.select("text").mapInPandas(_neighbours, "item string, term string, context long"), "neighbours")
     total = docs.count()
-
-    def disclosure(with_term: str):
-        """What a term tells of an item, as a share of the item's information; less, the more documents hold the term."""
-        shared = F.log2(F.col("both") * total / (F.greatest(with_term, "both") * F.greatest("with_item", "both")))
-        own = F.log2(F.lit(total) / F.greatest("with_item", "both"))
-        return F.when(own > 0, shared / own).otherwise(0.0)
-
     counts = near.groupBy("item", "term").agg(F.count(F.lit(1)).alias("both"), F.countDistinct("context").alias("contexts"))
     items = near.groupBy("item", "term").agg(F.count(F.lit(1)).alias("n")).groupBy("item").agg(F.max("n").alias("with_item"))
-    # A term is in at least the documents that have it next to any item. This alone rules out common words, so
-    # only the few others are counted in whole texts.
-    beside = near.groupBy("term").agg(F.sum("first").alias("beside_items"))
-    pairs = materialize(counts.where(F.col("contexts") >= LEAST_CONTEXTS).join(items, "item").join(beside, "term")
-                        .where(disclosure("beside_items") >= threshold), "item-terms")
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower("text"), F.lit(r"[\p{L}]{4,}"), F.lit(0)))).alias("term"))
-    terms = words.join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    return (pairs.join(terms, "term").select("term", "item", disclosure("with_term").alias("disclosure"))
+    # Counted before the join: what is joined is one row a word, however many documents hold it.
+    terms = _words(docs).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    shared = F.log2(F.col("both") * total / (F.greatest("with_term", "both") * F.greatest("with_item", "both")))
+    own = F.log2(F.lit(total) / F.greatest("with_item", "both"))
+    return (counts.where(F.col("contexts") >= LEAST_CONTEXTS).join(items, "item").join(terms, "term")
+            .select("term", "item", F.when(own > 0, shared / own).otherwise(0.0).alias("disclosure"))
             .where(F.col("disclosure") >= threshold))
 
 
@@ -159,8 +149,7 @@ def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFra
     don't make its words revealing. An empty table gives an empty result.
     """
     terms = materialize(revealing_terms(docs, threshold).select("term").distinct(), "revealing-terms")
-    words = docs.select(F.xxhash64("text").alias("_text"), F.length("text").alias("_length"), F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]{4,}"), F.lit(0)))).alias("term"))
+    words = _words(docs, F.xxhash64("text").alias("_text"), F.length("text").alias("_length"))
     held = materialize(words.join(terms, "term").groupBy("_text", "_length").agg(F.collect_set("term").alias("_terms")), "held-terms")
     keyed = docs.drop("spans").withColumns({"_text": F.xxhash64("text"), "_length": F.length("text")})
     return (keyed.join(held, ["_text", "_length"], "left").withColumn("spans", F.pandas_udf(_spans, SPANS)("text", "_terms"))
