@@ -247,7 +247,7 @@ def material_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_materials(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct materials per channel (HyperLogLog++, 2% relative error)."""
+    """Estimated distinct materials per channel (HyperLogLog++, 1% relative error)."""
     lines = clean_lines(Inputs(spark, folder).due_report)
     return lines.groupBy("channel").agg(
         F.approx_count_distinct("material", rsd=0.01).cast("double").alias("distinct_materials"))
