@@ -1,8 +1,9 @@
 """Tell near copies of a text from different texts, by min-wise hashing.
 
 Under a random order of all hashes, two texts have the same smallest shingle as often as their shares of
-common shingles say. A sketch joins sixteen such minima to one number, sixteen times. Texts that have nine
-tenths in common almost surely agree in one of these numbers; texts that have half in common hardly ever do.
+common shingles say. A sketch joins some such minima to one number, as often as there are minima left. With sixteen
+minima to a number, texts that have nine tenths of their shingles in common almost surely agree in one number, and
+texts that have half in common hardly ever do. With five, those with half in common mostly agree.
 """
 
 from __future__ import annotations
@@ -15,20 +16,22 @@ from pyspark.sql import functions as F
 from pickpath.llm.components import connected_components
 
 SHINGLE = 3
-BANDS, ROWS = 16, 16
+MINIMA = 256
 #: Multiplying hashes by an odd number puts them in another order.
-ORDERS = [np.uint64(xxhash.xxh64_intdigest(str(i)) | 1) for i in range(BANDS * ROWS)]
+ORDERS = np.array([xxhash.xxh64_intdigest(str(i)) | 1 for i in range(MINIMA)], np.uint64)
+#: Shingles put in order at a time, so that a very long text needs no more memory.
+BLOCK = 512
 
 
-def sketch(text: str) -> list[int]:
-    """The numbers of which near copies share one or more; none for a text without words."""
+def sketch(text: str, joined: int = 16) -> list[int]:
+    """The numbers of which near copies share one or more, each of ``joined`` minima; none for a text without words."""
     words = text.split()
     if not words:
         return []
     shingles = {" ".join(words[i:i + SHINGLE]) for i in range(max(1, len(words) - SHINGLE + 1))}
     hashes = np.array([xxhash.xxh64_intdigest(s) for s in shingles], np.uint64)
-    least = np.array([(hashes * order).min() for order in ORDERS], np.uint64).reshape(BANDS, ROWS)
-    return [xxhash.xxh64_intdigest(band.tobytes()) - (1 << 63) for band in least]
+    least = np.min([(ORDERS[:, None] * hashes[k:k + BLOCK]).min(1) for k in range(0, len(hashes), BLOCK)], axis=0)
+    return [xxhash.xxh64_intdigest(least[k:k + joined].tobytes()) - (1 << 63) for k in range(0, MINIMA - joined + 1, joined)]
 
 
 def with_original(texts: DataFrame, key: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Find personal data in texts, and the words that would give it away.
 
 Email addresses, IP addresses, card and phone numbers are found by their form.
-Taking them out is not enough where a word stands next to one address
-again and again and hardly anywhere else: it names the same person. How much a word
+Taking them out is not enough where a word stands in the texts with one address
+again and again and hardly anywhere else: it names the same person, be it in the greeting
+and the address in the signature. How much a word
 reveals is its mutual information with the item as a share of the item's own
 information, estimated from all documents: 1 means whoever reads the word knows
 the item. Words at or over a threshold are removed with the items they reveal.
@@ -18,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pickpath.llm.copies import sketch, with_original
 from pickpath.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -31,10 +33,10 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TERM = re.compile(r"[^\W\d_]{4,}")
 
-#: Words on either side of an item that may reveal it.
-NEAR = 5
-#: Different surroundings in which a word must stand next to an item; copies of a text count once.
-LEAST_CONTEXTS = 3
+#: Different texts that must hold both a word and the item it reveals; near copies of a text count once.
+LEAST_TEXTS = 3
+#: Minima joined in a sketch: texts with half of their shingles in common are copies here, as edited copies share rare words.
+JOINED = 5
 #: Share of an item's information that a word may give away.
 THRESHOLD = 0.8
 
@@ -77,20 +79,21 @@ def find_items(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(item, term, context) for the words around each item, once for each document and item."""
+def _with_items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(text_id, sketch, items, terms) for each text that has items: its different items, and the words outside them."""
     for batch in batches:
         rows = []
         for text in batch["text"]:
-            own = {}
-            for kind, start, end in find_items(text or ""):
-                before = TERM.findall(text[max(0, start - 40 * NEAR):start])[-NEAR:]
-                after = TERM.findall(text[end:end + 40 * NEAR])[:NEAR]
-                words = [w.lower() for w in before + after]
-                context = xxhash.xxh64_intdigest(" ".join(words)) >> 1
-                own |= {(f"{kind}:{text[start:end].lower()}", w): context for w in words}
-            rows += [(item, term, context) for (item, term), context in own.items()]
-        yield pd.DataFrame(rows, columns=["item", "term", "context"])
+            found = find_items(text or "")
+            if found:
+                outside, at = [], 0
+                for _, start, end in found:
+                    outside.append(text[at:max(at, start)])
+                    at = max(at, end)
+                terms = {w.lower() for part in [*outside, text[at:]] for w in TERM.findall(part)}
+                rows.append((xxhash.xxh64_intdigest(text) - (1 << 63), sketch(text, JOINED),
+                             list({f"{k}:{text[s:e].lower()}" for k, s, e in found}), list(terms)))
+        yield pd.DataFrame(rows, columns=["text_id", "sketch", "items", "terms"])
 
 
 def _words(docs: DataFrame, *keys) -> DataFrame:
@@ -101,15 +104,27 @@ def _words(docs: DataFrame, *keys) -> DataFrame:
 
 def revealing_terms(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """(term, item, disclosure) for words that give away an item, estimated over all of ``docs`` (text)."""
-    near = materialize(docs.select("text").mapInPandas(_neighbours, "item string, term string, context long"), "neighbours")
+    held = materialize(docs.select("text").mapInPandas(
+        _with_items, "text_id long, sketch array<long>, items array<string>, terms array<string>"), "texts-with-items")
     total = docs.count()
-    counts = near.groupBy("item", "term").agg(F.count(F.lit(1)).alias("both"), F.countDistinct("context").alias("contexts"))
-    items = near.groupBy("item", "term").agg(F.count(F.lit(1)).alias("n")).groupBy("item").agg(F.max("n").alias("with_item"))
+    # An item in too few different texts can't be revealed, so its texts need no comparison and its words no count.
+    each = held.select("text_id", "sketch", F.explode("items").alias("item"))
+    often = each.groupBy("item").agg(F.count_distinct("text_id").alias("texts")).where(F.col("texts") >= LEAST_TEXTS)
+    texts = materialize(each.join(often, "item").select("text_id", "sketch").dropDuplicates(["text_id"]), "texts-to-compare")
+    texts = materialize(with_original(texts, "text_id"), "original-texts")
+    items = (each.join(texts, "text_id").groupBy("item")
+             .agg(F.count(F.lit(1)).alias("with_item"), F.count_distinct("original").alias("texts"))
+             .where(F.col("texts") >= LEAST_TEXTS).select("item", "with_item"))
+    both = (held.select("text_id", "terms", F.explode("items").alias("item")).join(items, "item").join(texts, "text_id")
+            .select("item", "with_item", "original", F.explode("terms").alias("term")))
+    counts = (both.groupBy("item", "with_item", "term")
+              .agg(F.count(F.lit(1)).alias("both"), F.count_distinct("original").alias("texts"))
+              .where(F.col("texts") >= LEAST_TEXTS))
     # Counted before the join: what is joined is one row a word, however many documents hold it.
     terms = _words(docs).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    shared = F.log2(F.col("both") * total / (F.greatest("with_term", "both") * F.greatest("with_item", "both")))
-    own = F.log2(F.lit(total) / F.greatest("with_item", "both"))
-    return (counts.where(F.col("contexts") >= LEAST_CONTEXTS).join(items, "item").join(terms, "term")
+    shared = F.log2(F.col("both") * total / (F.greatest("with_term", "both") * F.col("with_item")))
+    own = F.log2(F.lit(total) / F.col("with_item"))
+    return (counts.join(terms, "term")
             .select("term", "item", F.when(own > 0, shared / own).otherwise(0.0).alias("disclosure"))
             .where(F.col("disclosure") >= threshold))
 

@@ -133,6 +133,16 @@ def test_personal_data_is_found_and_hidden(spark):
     assert "[TERM] [EMAIL]" in clean[0] and clean[100] is None and clean[9] == made[5][1]
 
 
+def test_name_far_from_its_address_is_found(spark):
+    made = [(i, f"Dear Ravenna, {sentences(i, 120)} Regards a.b@c.de") for i in range(5)]
+    made += [(9 + i, f"Dear all, {sentences(500 + i, 120)} Regards") for i in range(60)]
+    # Near copies of one text don't make its rare words revealing.
+    made += [(100 + i, f"Quartz {sentences(7, 200)} copy{'abcde'[i]} d.e@f.gh") for i in range(5)]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    found = {r["doc_id"]: [r["text"][s["start"]:s["end"]] for s in r["spans"]] for r in find_personal_data(docs).collect()}
+    assert found == {i: ["Ravenna", "a.b@c.de"] if i < 5 else ["d.e@f.gh"] if i >= 100 else [] for i, _ in made}
+
+
 def test_address_parts_of_any_length():
     found = "0" * 9000 + "1.2.3.255"
     assert find_items(found) == [("ip", 0, len(found))]
