@@ -8,8 +8,8 @@ lies around equal anchors (a context: half a length before, a whole one after).
 
 1. Anchors go out as hashes and are counted. One that occurs once can't lie in a repeated string. Contexts
    that are equal as a whole are repeated as a whole. Both need no text.
-2. Where equal anchors have different contexts, the suffixes from the anchors are sorted deep-shallow:
-   multikey quicksort up to a shallow depth, then blind tries for suffixes that agree so far. The depths at which
+2. Where equal anchors have different contexts, blind tries order the suffixes from the anchors.
+   Multikey quicksort runs first but leaves one group, as suffixes from equal anchors begin alike. The depths at which
    a trie branches are the only places where a repeated string can end; a trie of the reversed text
    before the anchor gives the places where it can start. Only strings at those places are compared.
 3. Each context's outermost repeated bytes become spans of its documents.
