@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pickpath.llm.centroids import cluster_vectors
 from pickpath.llm.mixing import mix_sources
 from pickpath.llm.page_text import main_text
 from pickpath.llm.pieces import encode_documents
 from pickpath.llm.privacy import KINDS, find_personal_data
 from pickpath.llm.quality_model import train_quality, with_quality
 from pickpath.llm.quality_votes import judge_quality
+from pickpath.llm.repeated_lines import drop_common_lines
 from pickpath.llm.repeats import remove_repeats
 from pickpath.llm.simhash import near_duplicates
+from pickpath.llm.text_search import rank_documents
 from pickpath.llm.url_rules import judge_urls, rule_table
 from pickpath.llm.vector_search import integer_vectors, nearest_vectors
 
@@ -115,3 +118,24 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     return main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of all vectors with 64 components, after ten rounds."""
+    vectors = integer_vectors(table(spark, folder, "embeddings")).where(F.size("x") == 64)
+    found, clusters = cluster_vectors(vectors, F.sha2(F.concat(F.lit("3:"), "vec_id").cast("binary"), 256))
+    shown = clusters.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"), F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+        digest(F.array_join(F.col("centroid").cast("array<string>"), ",")).alias("centroid_sha256"))
+    return found.join(shown, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def common_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without lines that ten or more documents hold."""
+    cut = drop_common_lines(table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_lines", "n_dropped", digest(F.col("kept")).alias("kept_sha256"))
