@@ -305,9 +305,11 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     copies of each other. An empty table gives an empty result.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data")).select("doc_id", "data", *_text_key())
-    places = materialize(texts.where(F.col("n_bytes") >= length).select("data", "text_key", "n_bytes").mapInPandas(
-        _find_anchors(length), "text_key long, n_bytes int, place int, anchor long, context long, before int, after int"),
-        "anchors")
+    anchored = texts.where(F.col("n_bytes") >= length).select("data", "text_key", "n_bytes").mapInPandas(
+        _find_anchors(length), "text_key long, n_bytes int, place int, anchor long, context long, before int, after int")
+    # Anchors are found twice: most occur once, and writing those down would take more room than all the rest.
+    shared = materialize(anchored.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor"), "shared-anchors")
+    places = materialize(anchored.join(shared, "anchor", "left_semi"), "anchors")
     # Both sides of these joins are written tables, so that Spark can split what a much copied text brings together.
     around = materialize(_repeated_contexts(places, texts, length), "repeated-contexts")
     found = (places.join(around, CONTEXT)
