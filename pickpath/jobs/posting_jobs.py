@@ -44,8 +44,8 @@ def _worklists(inputs: Inputs, channels, rules: Rules = DEFAULT_RULES) -> DataFr
 def _publish_postings(spark: SparkSession, folder: str, worklists: DataFrame, inputs: Inputs,
                       channels, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Write postings, the posted documents and refused lines per channel; return the postings."""
-    postings = post.posting_run(worklists, inputs.approvals, inputs.partners, inputs.bins,
-                                rules, channels)
+    approved = materialize(post.approved_lines(worklists, inputs.approvals, rules), "approved-lines")
+    postings = post.postings_from_approved(approved, inputs.partners, inputs.bins, rules).select(*POSTING_COLUMNS)
     day = rules.as_of
     path = out_path(spark, folder, POSTINGS)
     write_snapshot(postings, path, day, channels)
@@ -53,7 +53,7 @@ def _publish_postings(spark: SparkSession, folder: str, worklists: DataFrame, in
     documents = published.where(F.col("leg") == "313").groupBy("channel", "document_number").agg(
         F.first("document_header").alias("document_header"), F.count(F.lit(1)).alias("lines"))
     write_snapshot(documents, out_path(spark, folder, POSTED_DOCUMENTS), day, channels)
-    refused = post.refused_lines(worklists, inputs.approvals, rules).select(
+    refused = post.split_refused(approved)[1].select(
         "channel", "source_file", "line_no", "document_number", "doc_position", "material")
     write_snapshot(refused, out_path(spark, folder, REFUSED), day, channels)
     return published

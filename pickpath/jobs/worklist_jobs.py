@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -324,7 +325,7 @@ def worklist_backfill(spark: SparkSession, folder: str, days: Sequence[dt.date]
             "transfer": wl.transfer_worklist(inputs, own, lines),
             "customer": wl.customer_worklist(inputs, own, lines, entered),
             "stairs": wl.stairs_worklist(inputs, own, lines)}), path, day, CHANNELS)
-    return spark.read.parquet(path).where(F.col("run_date").isin(list(days))).select(
+    return reduce(DataFrame.unionByName, [read_snapshot(spark, path, day) for day in days]).select(
         "run_date", "channel", "source_file", "line_no", "document_number", "doc_position", "material", "quantity",
         "header", "source_loc", "rank")
 

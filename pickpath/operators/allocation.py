@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -12,6 +13,7 @@ from pyspark.sql import types as T
 from pickpath.operators.documents import channel_order
 from pickpath.operators.windows import number_within
 from pickpath.rules import DEFAULT_RULES
+from pickpath.session import fresh_dir, materialize, read_if_present
 
 
 def choose_source_location(df: DataFrame, priority: Sequence[str] = DEFAULT_RULES.source_priority,
@@ -81,12 +83,59 @@ def first_fit_bins(lines: DataFrame, bins: DataFrame, location: str = DEFAULT_RU
                .drop("_b_material", "_b_bin", "_b_lo", "_b_hi", "_b_fb"))
 
 
+#: Lines of a material that one task scans, and lines summed up by one task when a larger material is allocated in rounds.
+SCAN_LINES = 1_000_000
+CHUNK_LINES = 100_000
+SERVED = "material string, place long, allocated_loc string, remaining_after decimal(18,3)"
 DEPLETION_FIELDS = T.StructType([
     T.StructField("allocated_loc", T.StringType()),
     T.StructField("remaining_after", T.DecimalType(18, 3)),
 ])
 
 
+def allocate_in_rounds(lines: DataFrame, priority: Sequence[str]) -> DataFrame:
+    """The served ones of ``lines`` (material, place, quantity, loc_*), as (material, place, allocated_loc, remaining_after).
+
+    ``place`` is a line's number within its material; quantities are 0 or more. The result is that of a scan in order, but no
+    task holds a whole material. One location is settled after the other, as lines that it can't serve go on to the next in order.
+
+    Let R be what a location has left. Lines of at most R/2 are small. While the small ones so far add up to at most R/2, the next
+    small one fits. A round therefore ends at the first line with which they exceed R/2, or at the first larger line that still
+    fits, whichever comes first. Up to there all small lines are served and the other larger ones are not. Less than R/2 is
+    left, so there are about as many rounds as R has binary digits. Sums run within chunks of lines and over the chunks' totals.
+    """
+    spark = lines.sparkSession
+    none = F.lit(0).cast("decimal(18,3)")
+    waiting = materialize(lines, "open-lines")
+    stock = materialize(lines.groupBy("material").agg(*[
+        F.max(F.coalesce(F.col(f"loc_{loc}"), none)).alias(f"loc_{loc}") for loc in priority]), "location-stock")
+    folder = fresh_dir(spark, "served-lines")
+    for loc in priority:
+        served_here = f"{folder}/{loc}"
+        left = stock.where(F.col(f"loc_{loc}") >= 0).select("material", F.col(f"loc_{loc}").alias("left"), F.lit(0).cast("long").alias("after"))
+        while not left.isEmpty():
+            small = F.col("quantity") * 2 <= F.col("left")
+            rows = (waiting.select("material", "place", "quantity").join(left, "material").where("place > after")
+                    .withColumns({"small": small, "added": F.when(small, F.col("quantity")).otherwise(none),
+                                  "chunk": F.floor(F.col("place") / CHUNK_LINES)}))
+            earlier = Window.partitionBy("material").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+            chunks = rows.groupBy("material", "chunk").agg(F.sum("added").alias("total")).select(
+                "material", "chunk", F.coalesce(F.sum("total").over(earlier), none).alias("before"))
+            inside = Window.partitionBy("material", "chunk").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+            summed = rows.withColumn("inside", F.sum("added").over(inside)).join(chunks, ["material", "chunk"])
+            rest = F.col("left") - F.col("before") - F.col("inside") - F.when(F.col("small"), none).otherwise(F.col("quantity"))
+            summed = materialize(summed.select("material", "place", "small", "left", rest.cast("decimal(18,3)").alias("rest")), "round")
+            ends = summed.where(F.when(F.col("small"), F.col("rest") * 2 < F.col("left")).otherwise(F.col("rest") >= 0)).groupBy(
+                "material").agg(F.min("place").alias("end"))
+            served = summed.join(ends, "material", "left").where("(small and (end is null or place <= end)) or place = end")
+            served.select("material", "place", F.lit(loc).alias("allocated_loc"), F.col("rest").alias("remaining_after")).write.mode(
+                "append").parquet(served_here)
+            left = materialize(served.where("place = end").select("material", F.col("rest").alias("left"), F.col("end").alias("after")), "left")
+        done = read_if_present(spark, served_here, SERVED)
+        waiting = materialize(waiting.join(done, ["material", "place"], "left_anti"), "open-lines")
+    return reduce(DataFrame.unionByName, [read_if_present(spark, f"{folder}/{loc}", SERVED) for loc in priority])
+
+
 def depleting_allocation(lines: DataFrame, priority: Sequence[str] = DEFAULT_RULES.source_priority,
                          order: Sequence[str] = ("_channel_order", "rank"),
                          ties: Sequence[str] = ("source_file", "line_no"),
@@ -98,10 +147,12 @@ def depleting_allocation(lines: DataFrame, priority: Sequence[str] = DEFAULT_RUL
     (null as 0).  A line takes the first location whose remaining stock
     covers it in full and that quantity is subtracted there; otherwise it
     gets null and consumes nothing.  The decision of a line depends on every
-    earlier line of its material, so each material is one ordered scan: rows
+    earlier line of its material, so a material is one ordered scan: rows
     are hash-partitioned by material, sorted, and streamed through Arrow
     batches with the running stock as the only state.  Memory per task stays
-    at one batch however many lines a material has.
+    at one batch however many lines a material has.  Materials of more than
+    ``SCAN_LINES`` lines are allocated in rounds instead, which spread over
+    the cluster (``allocate_in_rounds``); those with negative lines are always scanned.
 
     Lines that can't be allocated skip the scan, so its length follows the
     stock and not the number of lines (lines of quantity zero aside).  Those are:
@@ -115,17 +166,24 @@ def depleting_allocation(lines: DataFrame, priority: Sequence[str] = DEFAULT_RUL
     cols = list(dict.fromkeys([*keep, *order, *ties, *loc_cols]))
     numbered = number_within(lines.select(*cols), ["material", "quantity"], list(order), "_nth", ties=list(ties))
     held = [F.greatest(F.coalesce(F.col(c), F.lit(0)), F.lit(0)) for c in loc_cols]
-    bounds = numbered.groupBy(F.col("material").alias("_b_material")).agg(
+    bounds = materialize(numbered.groupBy(F.col("material").alias("_b_material")).agg(
+        F.count(F.lit(1)).alias("_lines"),
         F.max(F.greatest(*held)).alias("_largest"), F.max(sum(held[1:], held[0])).alias("_stock"),
-        F.coalesce(F.sum(F.when(F.col("quantity") < 0, -F.col("quantity"))), F.lit(0)).alias("_returned"))
+        F.coalesce(F.sum(F.when(F.col("quantity") < 0, -F.col("quantity"))), F.lit(0)).alias("_returned")), "material-bounds")
     bounded = numbered.join(bounds, numbered["material"].eqNullSafe(bounds["_b_material"]), "left")
     possible = F.coalesce((F.col("quantity") <= F.col("_largest") + F.col("_returned")) & (
         (F.col("quantity") <= 0) | (F.col("_returned") > 0)
         | ((F.col("_nth") - 1) * F.col("quantity") <= F.col("_stock"))), F.lit(False))
-    never = bounded.where(~possible).select(
+    settled = bounded.where(~possible).select(
         *keep, F.lit(None).cast("string").alias("allocated_loc"),
         F.lit(None).cast(DEPLETION_FIELDS["remaining_after"].dataType).alias("remaining_after"))
-    prepared = (bounded.where(possible).select(*cols).repartition("material")
+    large = F.col("_b_material").isNotNull() & (F.col("_lines") > SCAN_LINES) & (F.col("_returned") == 0)
+    if not bounds.where(large).isEmpty():
+        placed = materialize(number_within(bounded.where(possible & large).select(*cols), ["material"], list(order), "place", ties=list(ties)),
+                             "large-materials")
+        served = allocate_in_rounds(placed.select("material", "place", "quantity", *loc_cols), priority)
+        settled = settled.unionByName(placed.join(served, ["material", "place"], "left").select(*keep, "allocated_loc", "remaining_after"))
+    prepared = (bounded.where(possible & ~large).select(*cols).repartition("material")
                        .sortWithinPartitions("material", *order, *ties))
     out_schema = T.StructType([prepared.schema[c] for c in keep] + list(DEPLETION_FIELDS))
     keep_list = list(keep)
@@ -158,7 +216,7 @@ def depleting_allocation(lines: DataFrame, priority: Sequence[str] = DEFAULT_RUL
             arrays += [pa.array(locs, pa.string()), pa.array(rests, rest_type)]
             yield pa.RecordBatch.from_arrays(arrays, names=[*keep_list, "allocated_loc", "remaining_after"])
 
-    return prepared.mapInArrow(scan, out_schema).unionByName(never)
+    return prepared.mapInArrow(scan, out_schema).unionByName(settled)
 
 
 def allocate_demands(demands: DataFrame, lots: DataFrame,

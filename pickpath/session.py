@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 OUTPUT_DIR_KEY = "pickpath.output.dir"
 
@@ -58,6 +60,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet table at ``path`` with the given schema; an empty one while nothing is written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
 

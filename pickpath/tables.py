@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLE_NAMES = (
     "due_report", "material_master", "stock", "movements", "material_labels",
@@ -19,6 +21,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def files_version(*frames: DataFrame) -> str:
+    """A key that stays while the files behind some tables do, and changes when one is added, replaced or removed."""
+    files = reduce(DataFrame.union, [f.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+                                     for f in frames]).distinct()
+    return files.agg(F.hex(F.expr("bit_xor(xxhash64(*))"))).first()[0] or "empty"
+
+
 @dataclass
 class Inputs:
     """Lazily read input tables of one folder; each is read on first use."""

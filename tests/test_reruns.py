@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from pickpath.jobs.common import out_path
 from pickpath.plans import postings as post
 from pickpath.plans import worklists as wl
-from pickpath.schemas import APPROVAL_SCHEMA, MOVEMENT_SCHEMA
-from pickpath.session import fresh_dir
+from pickpath.operators.documents import run_order
+from pickpath.schemas import APPROVAL_SCHEMA, MOVEMENT_SCHEMA, POSTING_COLUMNS
+from pickpath.session import fresh_dir, materialize
+from pickpath.sinks import versions
 from pickpath.sinks.tables import read_snapshot, write_snapshot
+from pickpath.sinks.versions import current_folders, latest_folder
 from pickpath.sources.reports import parse_block_report
-from pickpath.streaming.jobs import live_customer_worklist, stream_postings
+from pickpath.streaming.jobs import emitted_postings, live_customer_worklist, stream_postings
 from pickpath.streaming.landing import stream_files
 from pickpath.tables import Inputs
 
@@ -60,27 +63,59 @@ def test_blank_fields_do_not_end_a_block_report(spark):
         (0, "A1", "ann"), (1, "A2", None), (2, "A3", "cid")]
 
 
-def test_postings_equal_the_batch_run_when_first_lines_are_approved_last(spark, sf_small):
-    inputs = Inputs(spark, sf_small)
-    arriving, table = fresh_dir(spark, "approvals"), fresh_dir(spark, "postings")
-    checkpoint, landed = fresh_dir(spark, "stream"), fresh_dir(spark, "landed")
-    late = F.col("doc_position") == "000010"
-    for part in (inputs.approvals.where(~late), inputs.approvals.where(late), inputs.approvals.limit(9)):
-        part.coalesce(1).write.mode("append").parquet(arriving)
-        stream_postings(inputs, stream_files(spark, arriving, APPROVAL_SCHEMA, 1), landed, table, checkpoint)
-    worklists = wl.combine_channels({"transfer": wl.transfer_worklist(inputs), "customer": wl.customer_worklist(inputs)})
-    expected = post.posting_run(worklists, inputs.approvals, inputs.partners, inputs.bins)
-    assert rows(spark.read.parquet(table)) == rows(expected) != []
+def test_stop_between_channels_keeps_the_old_day(spark, monkeypatch):
+    path = fresh_dir(spark, "snapshots")
+    made = spark.createDataFrame([("a", 1), ("b", 2)], "channel string, n int")
+    write_snapshot(made, path, DAY, ["a", "b"])
+
+    def stop(*_):
+        raise RuntimeError("made up")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="made up"):
+        patched.setattr(versions, "make_current", stop)
+        write_snapshot(made.withColumn("n", F.lit(9)), path, DAY, ["a", "b"])
+    assert sorted(r["n"] for r in read_snapshot(spark, path, DAY).collect()) == [1, 2]
+    write_snapshot(made.withColumn("n", F.lit(9)), path, DAY, ["b"])
+    assert sorted(tuple(r) for r in read_snapshot(spark, path, DAY).select("channel", "n").collect()) == [("a", 1), ("b", 9)]
+    assert read_snapshot(spark, path, NEXT).count() == 0
 
 
-def test_customer_worklist_follows_movements_and_restarts(spark, sf_small):
+def test_postings_are_right_after_each_batch(spark, sf_small):
+    """First lines are approved last, a decision comes twice, and one run meets two batches."""
+    inputs = Inputs(spark, sf_small)
+    arriving, table = fresh_dir(spark, "approvals"), fresh_dir(spark, "postings")
+    checkpoint, decisions = fresh_dir(spark, "stream"), fresh_dir(spark, "landed")
+    worklists = materialize(wl.combine_channels({"transfer": wl.transfer_worklist(inputs), "customer": wl.customer_worklist(inputs)}), "lines")
+    late, rare = F.col("doc_position") == "000010", F.pmod(F.hash("document_number"), F.lit(9)) == 0
+    parts = [inputs.approvals.where(~late), inputs.approvals.where(late & ~rare), inputs.approvals.where(late & rare), inputs.approvals.limit(9)]
+    seen = inputs.approvals.limit(0)
+    for arrived in (parts[:1], parts[1:2], parts[2:]):
+        for part in arrived:
+            part.coalesce(1).write.mode("append").parquet(arriving)
+            seen = seen.union(part)
+        stream_postings(inputs, stream_files(spark, arriving, APPROVAL_SCHEMA, 1), decisions, table, checkpoint)
+        found = run_order(emitted_postings(spark, table)).select(*POSTING_COLUMNS)
+        assert rows(found) == rows(post.posting_run(worklists, seen, inputs.partners, inputs.bins)) != []
+    # The worklists were computed once, and a batch holds only the documents that its decisions touch.
+    assert len(current_folders(spark, table)) == 1
+    written = spark.read.parquet(f"{latest_folder(spark, table)}/postings")
+    few = parts[2].where("is_booking_req = 't'").select("channel", "document_number").distinct()
+    smallest = written.where("batch_id >= 0").groupBy("batch_id").agg(F.count_distinct("channel", "document_number").alias("n"))
+    assert smallest.agg(F.min("n")).first()[0] <= few.count()
+
+
+def test_customer_worklist_is_right_after_each_batch(spark, sf_small):
     inputs = Inputs(spark, sf_small)
     arriving, snapshot = fresh_dir(spark, "movements"), fresh_dir(spark, "worklist")
     checkpoint, keys = fresh_dir(spark, "stream"), fresh_dir(spark, "keys")
-    half = F.pmod(F.hash("material"), F.lit(2)) == 0
-    for part in (inputs.movements.where(half), inputs.movements.where(~half), None):
-        if part is not None:
+    third = F.pmod(F.hash("material"), F.lit(3))
+    seen = inputs.movements.limit(0)
+    for wanted in ([0], [1, 2], []):
+        for part in [inputs.movements.where(third == n) for n in wanted]:
             part.coalesce(1).write.mode("append").parquet(arriving)
+            seen = seen.union(part)
         live_customer_worklist(inputs, stream_files(spark, arriving, MOVEMENT_SCHEMA, 1), keys, snapshot, checkpoint)
-    found = spark.read.parquet(snapshot)
-    assert rows(found) == rows(wl.customer_worklist(inputs).select(*found.columns)) != []
+        found = spark.read.parquet(latest_folder(spark, snapshot))
+        assert rows(found) == rows(wl.customer_worklist(inputs, movements=seen).select(*found.columns)) != []
+    # One state before the first batch and one after each of the three.
+    assert spark.read.parquet(f"{snapshot}/current").count() == 4
