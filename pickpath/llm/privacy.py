@@ -156,6 +156,19 @@ def _generalised(texts: pd.Series, spans: pd.Series) -> pd.Series:
     return pd.Series([clean(t, s) for t, s in zip(texts, spans)], dtype=object)
 
 
+def _cleaned(texts: pd.Series, terms: pd.Series) -> pd.Series:
+    return _generalised(texts, _spans(texts, terms))
+
+
+def _with_terms(docs: DataFrame, threshold: float) -> DataFrame:
+    """``docs`` (text, ...) with the revealing words that each text holds, as ``_terms``."""
+    terms = materialize(revealing_terms(docs, threshold).select("term").distinct(), "revealing-terms")
+    words = _words(docs, F.xxhash64("text").alias("_text"), F.length("text").alias("_length"))
+    held = materialize(words.join(terms, "term").groupBy("_text", "_length").agg(F.collect_set("term").alias("_terms")), "held-terms")
+    keyed = docs.withColumns({"_text": F.xxhash64("text"), "_length": F.length("text")})
+    return keyed.join(held, ["_text", "_length"], "left").drop("_text", "_length")
+
+
 def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Every row of ``docs`` (text, ...) with ``spans``: (kind, start, end) in characters, by start.
 
@@ -163,17 +176,13 @@ def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFra
     that name is replaced. Null and empty texts have no spans. Equal rows are searched each; copies of a text
     don't make its words revealing. An empty table gives an empty result.
     """
-    terms = materialize(revealing_terms(docs, threshold).select("term").distinct(), "revealing-terms")
-    words = _words(docs, F.xxhash64("text").alias("_text"), F.length("text").alias("_length"))
-    held = materialize(words.join(terms, "term").groupBy("_text", "_length").agg(F.collect_set("term").alias("_terms")), "held-terms")
-    keyed = docs.drop("spans").withColumns({"_text": F.xxhash64("text"), "_length": F.length("text")})
-    return (keyed.join(held, ["_text", "_length"], "left").withColumn("spans", F.pandas_udf(_spans, SPANS)("text", "_terms"))
-            .drop("_text", "_length", "_terms"))
+    return _with_terms(docs.drop("spans"), threshold).withColumn("spans", F.pandas_udf(_spans, SPANS)("text", "_terms")).drop("_terms")
 
 
 def without_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with personal data and revealing words replaced by their kind; n_chars follows the text."""
-    clean = find_personal_data(docs, threshold).withColumn("text", F.pandas_udf(_generalised, "string")("text", "spans"))
+    # One function for both steps: each further one would take a Python process of its own beside every task.
+    clean = _with_terms(docs, threshold).withColumn("text", F.pandas_udf(_cleaned, "string")("text", "_terms"))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return clean.select(*docs.columns)
