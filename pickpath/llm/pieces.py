@@ -26,11 +26,11 @@ from pyspark.sql import DataFrame
 
 MARK = "▁"
 #: Bytes of stretches in each half of what a worker remembers, about what one takes beside its text, and the longest that is kept.
-REMEMBERED = 12 << 20
+REMEMBERED = 24 << 20
 ENTRY = 200
 LONGEST = 40
 #: Tested pairs of tokens that a worker remembers.
-PAIRS = 200_000
+PAIRS = 400_000
 
 
 class PieceCodec:
