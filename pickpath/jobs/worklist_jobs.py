@@ -47,11 +47,11 @@ BACKFILL_DAYS = tuple(dt.date(2025, 6, day) for day in (24, 25, 26, 27, 30))
 RANK_TIES = ("source_file", "line_no", "mrp_controller", "procurement_type")
 
 
-def clean_due_list(spark: SparkSession, folder: str) -> DataFrame:
+def clean_due_list(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Typed, flattened due lines with the site exclusions applied; cells that don't parse go to a quarantine table."""
     report = Inputs(spark, folder).due_report
     insights.quarantine(report).write.mode("overwrite").parquet(out_path(spark, folder, QUARANTINE))
-    return clean_lines(report)
+    return clean_lines(report, rules)
 
 
 def _publish_channel(spark: SparkSession, folder: str, channel: str, frame: DataFrame,
@@ -121,15 +121,15 @@ def daily_worklist_run(spark: SparkSession, folder: str, rules: Rules = DEFAULT_
         "run_date", *WORKLIST_TABLE_COLUMNS)
 
 
-def worklists_of_day(spark: SparkSession, folder: str) -> DataFrame:
+def worklists_of_day(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The three worklists of the run, computed (not read from a snapshot)."""
-    return wl.all_worklists(Inputs(spark, folder))
+    return wl.all_worklists(Inputs(spark, folder), rules)
 
 
-def source_location_per_line(spark: SparkSession, folder: str) -> DataFrame:
+def source_location_per_line(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every cleaned line with its master data, location stock and supplying location."""
     inputs = Inputs(spark, folder)
-    lines = locate_sources(clean_lines(inputs.due_report), inputs, family_drop=False)
+    lines = locate_sources(clean_lines(inputs.due_report, rules), inputs, rules, family_drop=False)
     return lines.select("source_file", "line_no", "channel", "material", "quantity", "stock",
                         "mrp_controller", "procurement_type", "loc_0004", "loc_0007", "loc_0003",
                         "loc_0750", "loc_0005", "source_loc")
@@ -140,39 +140,39 @@ def stock_by_location_wide(spark: SparkSession, folder: str) -> DataFrame:
     return stock_by_location(Inputs(spark, folder).stock)
 
 
-def staging_reservations(spark: SparkSession, folder: str) -> DataFrame:
+def staging_reservations(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Open lines already covered by stock reserved at staging for their own order."""
     inputs = Inputs(spark, folder)
-    pairs = matching_reservations(clean_lines(inputs.due_report), inputs.stock)
+    pairs = matching_reservations(clean_lines(inputs.due_report, rules), inputs.stock)
     return pairs.select("source_file", "line_no", "stock_line_no", "document_number", "material", "quantity")
 
 
-def already_posted_lines(spark: SparkSession, folder: str) -> DataFrame:
+def already_posted_lines(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Customer lines that past movements show as posted, with the number of matching movements."""
     inputs = Inputs(spark, folder)
-    lines = customer_lines_before_movements(inputs, "customer")
+    lines = customer_lines_before_movements(inputs, "customer", rules)
     out = count_posting_movements(lines, inputs.movements)
     return out.select("source_file", "line_no", "document_number", "material", "quantity", "n_movements")
 
 
-def header_suffix_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def header_suffix_lookup(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Posting-text suffix of every material on the due list."""
     inputs = Inputs(spark, folder)
-    materials = clean_lines(inputs.due_report).select("material").distinct()
+    materials = clean_lines(inputs.due_report, rules).select("material").distinct()
     return attach_labels(materials, inputs.material_labels).select("material", "header_suffix")
 
 
-def restrict_to_due_materials(spark: SparkSession, folder: str) -> DataFrame:
+def restrict_to_due_materials(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Stock rows of materials that occur on open due lines."""
     inputs = Inputs(spark, folder)
-    keys = clean_lines(inputs.due_report).select("material")
+    keys = clean_lines(inputs.due_report, rules).select("material")
     return restrict_to_keys(inputs.stock, keys, "material")
 
 
-def unmastered_lines(spark: SparkSession, folder: str) -> DataFrame:
+def unmastered_lines(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Cleaned lines whose material has no planning master row."""
     inputs = Inputs(spark, folder)
-    return insights.unmastered_lines(clean_lines(inputs.due_report), inputs.material_master)
+    return insights.unmastered_lines(clean_lines(inputs.due_report, rules), inputs.material_master)
 
 
 def master_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,78 +210,78 @@ def report_captions(spark: SparkSession, folder: str) -> DataFrame:
     return insights.report_captions(Inputs(spark, folder).due_report)
 
 
-def fill_down_document_values(spark: SparkSession, folder: str) -> DataFrame:
+def fill_down_document_values(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Unit and goods-issue date filled down from each document's first line."""
-    lines = clean_lines(Inputs(spark, folder).due_report)
+    lines = clean_lines(Inputs(spark, folder).due_report, rules)
     out = fill_down(lines, ["source_file", "document_number"], "line_no", ["unit", "goods_issue_date"])
     return out.select("source_file", "line_no", "document_number", "unit", "goods_issue_date")
 
 
-def last_working_days(spark: SparkSession, folder: str) -> DataFrame:
+def last_working_days(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each goods-issue date on the due list, the three weekdays before it."""
-    lines = clean_lines(Inputs(spark, folder).due_report)
+    lines = clean_lines(Inputs(spark, folder).due_report, rules)
     anchors = lines.select(F.col("goods_issue_date").alias("anchor")).where(
         F.col("anchor").isNotNull()).distinct()
     return insights.last_working_days(anchors, 3)
 
 
-def unmatched_reservations(spark: SparkSession, folder: str) -> DataFrame:
+def unmatched_reservations(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Order-reserved stock whose sales document is on no open due line."""
     inputs = Inputs(spark, folder)
-    return insights.unmatched_reservations(inputs.stock, clean_lines(inputs.due_report))
+    return insights.unmatched_reservations(inputs.stock, clean_lines(inputs.due_report, rules))
 
 
-def due_backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:
+def due_backlog_by_day(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Open lines and quantities per channel and goods-issue date."""
-    return insights.due_backlog_by_day(clean_lines(Inputs(spark, folder).due_report))
+    return insights.due_backlog_by_day(clean_lines(Inputs(spark, folder).due_report, rules))
 
 
-def top_demand_materials(spark: SparkSession, folder: str) -> DataFrame:
+def top_demand_materials(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The 20 materials with the largest open quantity per channel."""
-    return insights.top_demand_materials(clean_lines(Inputs(spark, folder).due_report), 20)
+    return insights.top_demand_materials(clean_lines(Inputs(spark, folder).due_report, rules), 20)
 
 
-def material_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def material_coverage(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Open quantity per material against unreserved stock at the priority locations."""
     inputs = Inputs(spark, folder)
-    return insights.material_coverage(clean_lines(inputs.due_report), stock_by_location(inputs.stock))
+    return insights.material_coverage(clean_lines(inputs.due_report, rules), stock_by_location(inputs.stock))
 
 
-def approx_distinct_materials(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_materials(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Estimated distinct materials per channel (HyperLogLog++, 1% relative error)."""
-    lines = clean_lines(Inputs(spark, folder).due_report)
+    lines = clean_lines(Inputs(spark, folder).due_report, rules)
     return lines.groupBy("channel").agg(
         F.approx_count_distinct("material", rsd=0.01).cast("double").alias("distinct_materials"))
 
 
-def approx_quantity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_quantity_quantiles(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Approximate median and 95th percentile of line quantity per channel and unit."""
-    lines = clean_lines(Inputs(spark, folder).due_report).where(F.col("quantity").isNotNull())
+    lines = clean_lines(Inputs(spark, folder).due_report, rules).where(F.col("quantity").isNotNull())
     g = lines.groupBy("channel", F.upper(F.trim("unit")).alias("unit")).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.percentile_approx(F.col("quantity").cast("double"), [0.5, 0.95], 10000).alias("_p"))
     return g.select("channel", "unit", "n_lines", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p95"))
 
 
-def recipient_backlog(spark: SparkSession, folder: str) -> DataFrame:
+def recipient_backlog(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Open transfer demand per receiving plant."""
     inputs = Inputs(spark, folder)
-    return insights.recipient_backlog(wl.transfer_worklist(inputs), inputs.partners)
+    return insights.recipient_backlog(wl.transfer_worklist(inputs, rules), inputs.partners)
 
 
-def uncovered_lines(spark: SparkSession, folder: str) -> DataFrame:
+def uncovered_lines(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Worklist lines no priority location can supply in full."""
-    return insights.uncovered_lines(worklists_of_day(spark, folder))
+    return insights.uncovered_lines(worklists_of_day(spark, folder, rules))
 
 
-def double_claimed_stock(spark: SparkSession, folder: str) -> DataFrame:
+def double_claimed_stock(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Locations claimed by several worklist lines beyond their stock."""
-    return insights.double_claimed_stock(worklists_of_day(spark, folder))
+    return insights.double_claimed_stock(worklists_of_day(spark, folder, rules))
 
 
-def depleting_allocation(spark: SparkSession, folder: str) -> DataFrame:
+def depleting_allocation(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Supplying locations assigned in order while consuming stock."""
-    lines = worklists_of_day(spark, folder).withColumn("_channel_order", channel_order())
+    lines = worklists_of_day(spark, folder, rules).withColumn("_channel_order", channel_order())
     out = allocate_depleting(lines)
     return out.select("channel", "source_file", "line_no", "material", "quantity", "allocated_loc",
                       F.col("remaining_after").cast(QTY).alias("remaining_after"))
@@ -300,10 +300,10 @@ def stock_history(spark: SparkSession, folder: str) -> DataFrame:
     return stock_levels.stock_history(inputs.stock, inputs.movements)
 
 
-def stock_projection(spark: SparkSession, folder: str) -> DataFrame:
+def stock_projection(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Stock left after each goods-issue date, and the date on which each material runs out."""
     inputs = Inputs(spark, folder)
-    return stock_levels.stock_projection(clean_lines(inputs.due_report), stock_by_location(inputs.stock),
+    return stock_levels.stock_projection(clean_lines(inputs.due_report, rules), stock_by_location(inputs.stock),
                                          inputs.production_orders)
 
 

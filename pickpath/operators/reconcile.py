@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pickpath.functions.expressions import (
     document_from_header,
+    normalize_key,
     reservation_document,
 )
 from pickpath.rules import DEFAULT_RULES, Rules
@@ -31,7 +32,7 @@ def _anti_null_safe(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[Col
 
 def enrich_materials(lines: DataFrame, master: DataFrame) -> DataFrame:
     """Add ``mrp_controller`` and ``procurement_type``; each master row gives a copy."""
-    m = master.select(F.trim("material").alias("_m_material"),
+    m = master.select(normalize_key("material").alias("_m_material"),
                       "mrp_controller", "procurement_type")
     return lines.join(m, lines["material"] == m["_m_material"], "left").drop("_m_material")
 
@@ -163,7 +164,7 @@ def drop_replenished(lines: DataFrame, replenishment: DataFrame,
                      rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Drop lines of the replenished recipient whose material the plant replenishes itself."""
     listed = (replenishment.where(F.col("plant") == rules.replenishment_plant)
-                           .select(F.trim("material").alias("_rp_material")))
+                           .select(normalize_key("material").alias("_rp_material")))
     cond = ((lines["material"] == listed["_rp_material"])
             & (lines["recipient_number"] == F.lit(rules.replenished_recipient)))
     return lines.join(listed, cond, "left_anti")
@@ -171,7 +172,7 @@ def drop_replenished(lines: DataFrame, replenishment: DataFrame,
 
 def movement_keys(movements: DataFrame) -> DataFrame:
     """Material, sales document and signed quantity of each movement."""
-    return movements.select(F.trim("material").alias("_mv_material"),
+    return movements.select(normalize_key("material").alias("_mv_material"),
                             document_from_header("header_text").alias("_mv_document"),
                             F.col("quantity").alias("_mv_quantity"))
 

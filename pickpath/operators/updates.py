@@ -32,14 +32,18 @@ def update_by_position(target: DataFrame, values: DataFrame, by: Sequence[str],
 
 
 def update_by_key(target: DataFrame, changes: DataFrame, on: str, column: str,
-                  new_col: str = "new_value") -> tuple[DataFrame, DataFrame]:
+                  new_col: str = "new_value", order: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Apply one new value per key and report each change's outcome.
 
+    Of several changes of a key the one with the highest values in ``order`` applies, then the one with
+    the greatest new value; the others are not reported.
+
     Returns the updated target and a report with ``old`` and ``new`` values
     and ``outcome``: 'changed', 'unchanged' when the value already equals the
     new one, or 'rejected' when no target row has the key.
     """
-    c = changes.select(F.col(on).alias("_c_key"), F.col(new_col).alias("_c_new")).distinct()
+    last = F.max(F.struct(*order, F.col(new_col).alias("_c_new")))["_c_new"]
+    c = changes.groupBy(F.col(on).alias("_c_key")).agg(last.alias("_c_new"))
     joined = target.join(c, target[on] == c["_c_key"], "left")
     updated = joined.withColumn(column, F.when(F.col("_c_key").isNotNull(), F.col("_c_new"))
                                 .otherwise(F.col(column))).drop("_c_key", "_c_new")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickpath.functions.expressions import (
+    normalize_key,
     parse_grouped_decimal,
     parse_report_date,
 )
@@ -27,11 +28,6 @@ def channel_of(source_file_col: str = "source_file"):
     return F.regexp_extract(F.col(source_file_col), r"due_([A-Za-z0-9]+)", 1)
 
 
-def mark_caption_rows(report: DataFrame) -> DataFrame:
-    """Flag each file's first line, which repeats the column captions."""
-    return report.withColumn("_caption", F.col("line_no") == F.lit(1))
-
-
 def flatten_report(report: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Line rows with the fields of their document header, before any exclusion.
 
@@ -57,7 +53,7 @@ def clean_due_list(report: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     flat = flatten_report(report, rules)
     typed = flat.withColumns({
         "channel": channel_of(),
-        "material": F.trim("material"),
+        "material": normalize_key("material"),
         "quantity": parse_grouped_decimal("quantity"),
         "stock": parse_grouped_decimal("stock"),
         "goods_issue_date": parse_report_date("goods_issue_date"),

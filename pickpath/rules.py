@@ -7,7 +7,7 @@ so a site can pass its own lists without touching the operators.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 # Storage locations that carry a stock column on the worklist, in the order
 # the wide stock vector lists them.
@@ -71,7 +71,6 @@ class Rules:
     inbound_movement: str = "315"
     issue_movement: str = "261"
     report_bucket_lines: int = 1 << 20
-    extra: dict = field(default_factory=dict, compare=False)
 
     @property
     def stockout_cutoff(self) -> dt.date:
