@@ -14,6 +14,8 @@ all known, so the answer is exact for each, and judging a url needs no join.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,34 +59,39 @@ def url_keys(host: Column, path: Column, labels: int, folders: int) -> Column:
 
 
 class BloomFilter:
-    """A set of strings as bits; ``has`` is true for each member and a few others."""
+    """A set of strings as bits; ``has`` is true for each member and a few others.
+
+    ``others`` says how many other strings will be asked for. About as many of them pass as there are members
+    at most, so what a next filter must hold doesn't grow with them.
+    """
 
-    def __init__(self, keys: DataFrame, level: int):
+    def __init__(self, keys: DataFrame, level: int, others: int = 0):
         self.level = level
-        self.words = max(1, -(-keys.count() * BITS_PER_KEY // 64))
+        members = keys.count()
+        passing = members / others if members < others else 1.0
+        per_key = max(BITS_PER_KEY, -HASHES / math.log(1 - passing ** (1 / HASHES))) if 0 < passing < 1 else BITS_PER_KEY
+        self.words = max(1, math.ceil(members * per_key / 64))
         if self.words * 8 > MAX_FILTER_BYTES:
             raise ValueError(f"{self.words * 8} bytes of filter exceed the limit of {MAX_FILTER_BYTES}")
-        bits = keys.select(F.explode(F.array(*self._bits(F.col("key")))).alias("bit")).groupBy(
+        bits = keys.select(F.explode(self._bits(F.col("key"))).alias("bit")).groupBy(
             F.expr("bit div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits"))
         held = {r["word"]: r["bits"] for r in bits.collect()}
-        self.bits = F.lit([held.get(i, 0) for i in range(self.words)]).cast("array<bigint>")
+        # One text for all words: Spark reads it once for each plan, where a literal for each word would take minutes.
+        self.bits = F.split(F.lit(",".join(str(held.get(i, 0)) for i in range(self.words))), ",").cast("array<bigint>")
 
-    def _bits(self, key: Column) -> list[Column]:
-        return [F.pmod(F.xxhash64(key, F.lit(self.level * HASHES + i)), F.lit(self.words * 64)) for i in range(HASHES)]
+    def _bits(self, key: Column) -> Column:
+        return F.array(*[F.pmod(F.xxhash64(key, F.lit(self.level * HASHES + i)), F.lit(self.words * 64)) for i in range(HASHES)])
 
     def has(self, key: Column) -> Column:
-        found = F.lit(True)
-        for bit in self._bits(key):
-            word = F.get(self.bits, F.floor(bit / 64).cast("int"))
-            found = found & (F.getbit(word, (bit % 64).cast("int")) == 1)
-        return found
+        return F.forall(self._bits(key), lambda bit: F.getbit(F.get(self.bits, F.shiftright(bit, 6).cast("int")),
+                                                              (bit % 64).cast("int")) == 1)
 
 
 class Cascade:
     """Exact membership of ``listed`` keys among all of ``universe``; both have a column key."""
 
     def __init__(self, listed: DataFrame, universe: DataFrame):
-        self.levels = [BloomFilter(listed, 0)]
+        self.levels = [BloomFilter(listed, 0, universe.count())]
         wrong = universe.where(self.levels[0].has(F.col("key"))).distinct().join(listed, "key", "left_anti")
         encoded, wrong = listed, materialize(wrong, "url-keys")
         while not wrong.isEmpty():
