@@ -116,11 +116,12 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Q
     """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality: 1 good, 0 bad).
 
     Uses the ``sample`` labelled documents with the smallest hashed ids. Null labels and ids count as unlabelled;
-    of several labels of a document one is used.
+    of several labels of a document one is used, and of several texts under one id the first in order.
     """
     chosen = (labels.select("doc_id", F.col("quality").alias("good")).where("doc_id is not null and good in (0, 1)")
               .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     bags = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .groupBy("doc_id", "good").agg(F.min("text").alias("text"))
             .withColumn("doc_id", F.xxhash64("doc_id"))
             .mapInPandas(_bags, "doc_id long, good int, buckets array<int>, weights array<float>"))
     trained = bags.repartition(1).mapInPandas(_train, "shares binary, constant double").first()
