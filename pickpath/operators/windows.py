@@ -57,6 +57,12 @@ def global_rank(df: DataFrame, order: Sequence, name: str = "rank",
                       .withColumn("_part", part)
                       .withColumn("_pos", F.monotonically_increasing_id()
                                   - F.shiftleft(part.cast("long"), 33)))
+    if method == "rank":
+        tie_keys = list(keys) if keys is not None else [o for o in order if isinstance(o, str)]
+        if len(tie_keys) != len(order):
+            raise ValueError("rank over column expressions needs the tie keys by name")
+        # Equal keys sit in one partition already, so this shuffles nothing.
+        sorted_parts = sorted_parts.withColumn("_pos", F.min("_pos").over(Window.partitionBy(*tie_keys)))
     positioned = materialize(sorted_parts, "rank")
     for c in void:
         positioned = positioned.withColumn(c, F.lit(None))
@@ -67,12 +73,6 @@ def global_rank(df: DataFrame, order: Sequence, name: str = "rank",
         "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     out = (positioned.join(F.broadcast(offsets), "_part")
                      .withColumn(name, (F.col("_pos") + F.col("_offset") + 1).cast("long")))
-    if method == "rank":
-        tie_keys = list(keys) if keys is not None else [o for o in order if isinstance(o, str)]
-        if len(tie_keys) != len(order):
-            raise ValueError("rank over column expressions needs the tie keys by name")
-        # Equal keys sit in one partition, so the tie group is (partition, keys).
-        out = out.withColumn(name, F.min(name).over(Window.partitionBy("_part", *tie_keys)))
     return out.drop("_part", "_pos", "_offset")
 
 

@@ -150,6 +150,13 @@ def test_global_rank_matches_pandas(spark):
     assert (merged["rank"] == merged["want"]).all()
 
 
+def test_rank_shuffles_once(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr("pickpath.session.materialize", lambda df, name: written.append(df) or df)
+    global_rank(spark.range(100).selectExpr("id", "id % 7 k", "id % 3 d"), [F.desc("d"), F.asc_nulls_last("k")], keys=["d", "k"])
+    assert written[0]._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_number_within_hot_group(spark):
     rows = [("hot" if i % 3 else f"g{i % 7}", i) for i in range(3000)]
     df = spark.createDataFrame(rows, "g string, o long")
