@@ -14,6 +14,7 @@ from pickpath.operators.allocation import depleting_allocation as allocate_deple
 from pickpath.operators.allocation import allocate_demands
 from pickpath.operators.documents import channel_order
 from pickpath.operators.filters import drop_distant_stockouts
+from pickpath.operators.pegging import peg_demands
 from pickpath.operators.reconcile import (
     attach_labels,
     count_posting_movements,
@@ -22,7 +23,7 @@ from pickpath.operators.reconcile import (
     stock_by_location,
 )
 from pickpath.operators.windows import fill_down
-from pickpath.plans import insights, stock_levels
+from pickpath.plans import insights, stock_levels, tracking
 from pickpath.plans.cleaning import clean_due_list as clean_lines
 from pickpath.plans.worklists import (
     CHANNELS,
@@ -330,6 +331,42 @@ def worklist_backfill(spark: SparkSession, folder: str, days: Sequence[dt.date]
         "header", "source_loc", "rank")
 
 
+def worklist_changes(spark: SparkSession, folder: str, days: Sequence[dt.date] = BACKFILL_DAYS,
+                     rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What each day's worklists add and remove against the run before, so that reviewers look only at what is new."""
+    return tracking.worklist_changes(worklist_backfill(spark, folder, days, rules), days)
+
+
+def overdue_backlog(spark: SparkSession, folder: str, days: Sequence[dt.date] = BACKFILL_DAYS,
+                    rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The overdue part of the due list as runs on each of ``days`` would see it."""
+    lines = clean_lines(Inputs(spark, folder).due_report, rules.with_(as_of=max(days)))
+    return tracking.overdue_backlog(lines, days, rules)
+
+
+def line_outcomes(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """For every line of the due report, whether it reached its worklist or which rule dropped it."""
+    return tracking.line_outcomes(Inputs(spark, folder), rules)
+
+
+def document_progress(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How far each due document has come: lines reviewed, approved, sent and received at staging."""
+    inputs = Inputs(spark, folder)
+    return tracking.document_progress(clean_lines(inputs.due_report, rules), inputs.approvals, inputs.movements, rules)
+
+
+def demand_pegging(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The stock lots and production orders that will cover each open demand, and from when on."""
+    inputs = Inputs(spark, folder)
+    return peg_demands(inputs.open_demands, inputs.supply_lots, inputs.production_orders, rules)
+
+
+def stock_ageing(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How long the current stock has been lying in each location, by day of arrival."""
+    inputs = Inputs(spark, folder)
+    return stock_levels.stock_ageing(inputs.stock, inputs.movements, rules)
+
+
 def worklist_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """The ranked transfer worklist cut into consecutive chunks of 500 rows."""
     from pickpath.operators.windows import assign_chunks

@@ -40,14 +40,24 @@ def exclude_patterns(df: DataFrame, col: str, patterns: Sequence[str]) -> DataFr
     """Drop rows matching any unanchored, case-insensitive pattern; nulls stay."""
     if not patterns:
         return df
-    regex = "(?iu)(" + "|".join(f"(?:{p})" for p in patterns) + ")"
-    return df.where(null_safe_not(F.col(col).rlike(regex)))
+    return df.where(null_safe_not(matches_any(col, patterns)))
+
+
+def matches_any(col: str, patterns: Sequence[str]) -> Column:
+    """True when one of the unanchored patterns occurs in the text, in any case."""
+    if not patterns:
+        return F.lit(False)
+    return F.col(col).rlike("(?iu)(" + "|".join(f"(?:{p})" for p in patterns) + ")")
+
+
+def is_distant_stockout(rules: Rules = DEFAULT_RULES) -> Column:
+    """True for lines due after the day following ``as_of`` that have no stock."""
+    return (F.col("goods_issue_date") > F.lit(rules.stockout_cutoff)) & (F.col("stock") == 0)
 
 
 def drop_distant_stockouts(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Drop lines due after the day following ``as_of`` that have no stock."""
-    cutoff = F.lit(rules.stockout_cutoff)
-    return df.where(null_safe_not((F.col("goods_issue_date") > cutoff) & (F.col("stock") == 0)))
+    return df.where(null_safe_not(is_distant_stockout(rules)))
 
 
 def drop_inhouse_families(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -57,10 +67,14 @@ def drop_inhouse_families(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return df.where(null_safe_not(pred))
 
 
+def is_fully_staged() -> Column:
+    """True for lines whose whole, non-zero stock already sits at the staging location."""
+    return (F.col("stock") != 0) & (F.col("stock") == F.col("loc_0004"))
+
+
 def drop_fully_staged(df: DataFrame) -> DataFrame:
     """Drop lines whose whole, non-zero stock already sits at the staging location."""
-    pred = (F.col("stock") != 0) & (F.col("stock") == F.col("loc_0004"))
-    return df.where(null_safe_not(pred))
+    return df.where(null_safe_not(is_fully_staged()))
 
 
 def drop_inhouse_stockouts(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

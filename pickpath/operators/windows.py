@@ -8,7 +8,7 @@ through small summary tables instead.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,6 +98,36 @@ def number_within(df: DataFrame, group: Sequence[str], order: Sequence,
     return out.drop("_g", "_g0", "_n", *[f"_k_{g}" for g in group])
 
 
+def running(df: DataFrame, group: Sequence[str], order: Sequence[str], sums: Mapping[str, str] | None = None,
+            lasts: Mapping[str, str] | None = None) -> DataFrame:
+    """Running sums and latest values within each group, up to and including each row; a hot group stays split.
+
+    ``sums`` and ``lasts`` map new columns to the columns they run over; a latest value skips nulls. ``order`` names columns
+    that tell the rows of a group apart. Rows are range-partitioned by group and order and written once with their
+    partition. The functions run within a partition, and a summary with one row for each group and partition carries on
+    what came before.
+    """
+    from pickpath.session import materialize
+
+    sums, lasts = dict(sums or {}), dict(lasts or {})
+    split = materialize(df.repartitionByRange(_shuffle_partitions(df), *group, *order)
+                          .withColumn("_part", F.spark_partition_id()), "running")
+    upto = Window.partitionBy(*group, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*[f"_k_{g}" for g in group]).orderBy("_k_part").rowsBetween(Window.unboundedPreceding, -1)
+    summary = split.groupBy(*[F.col(g).alias(f"_k_{g}") for g in group], F.col("_part").alias("_k_part")).agg(
+        *[F.sum(c).alias(f"_b_{n}") for n, c in sums.items()],
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.struct(*order))).alias(f"_b_{n}") for n, c in lasts.items()])
+    summary = summary.withColumns({f"_b_{n}": F.sum(f"_b_{n}").over(earlier) for n in sums}
+                                  | {f"_b_{n}": F.last(f"_b_{n}", ignorenulls=True).over(earlier) for n in lasts})
+    rows = split.withColumns({n: F.sum(c).over(upto) for n, c in sums.items()}
+                             | {n: F.last(c, ignorenulls=True).over(upto) for n, c in lasts.items()})
+    same = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in group] + [F.col("_part") == F.col("_k_part")]
+    out = rows.join(summary, same).withColumns(
+        {n: F.coalesce(F.col(n), F.lit(0)) + F.coalesce(F.col(f"_b_{n}"), F.lit(0)) for n in sums}
+        | {n: F.coalesce(F.col(n), F.col(f"_b_{n}")) for n in lasts})
+    return out.select(*df.columns, *sums, *lasts)
+
+
 def flatten_header_detail(report: DataFrame, is_header: Column, carry: Sequence[str],
                           file_col: str = "source_file", order_col: str = "line_no",
                           bucket_lines: int = 1 << 20,

@@ -41,14 +41,12 @@ def flatten_report(report: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return flat.where(F.col("material").isNotNull())
 
 
-def clean_due_list(report: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Typed delivery lines with site exclusions applied.
+def typed_lines(report: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every delivery line of the report, typed, before any exclusion.
 
     Quantities and stock are parsed from '1.234,5', the goods-issue date from
     'd.m.yyyy'; text that does not parse becomes null and the line stays (see
-    ``due_report_quarantine`` for the list of such cells).  Exclusions by
-    product name, author and material never drop a null value.  Lines due
-    after the day following ``as_of`` without stock are dropped.
+    ``due_report_quarantine`` for the list of such cells).
     """
     flat = flatten_report(report, rules)
     typed = flat.withColumns({
@@ -58,13 +56,22 @@ def clean_due_list(report: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
         "stock": parse_grouped_decimal("stock"),
         "goods_issue_date": parse_report_date("goods_issue_date"),
     })
-    lines = conform_columns(
+    return conform_columns(
         typed,
         rename={"document_number": "hdr_document_number", "doc_position": "partner_or_position",
                 "recipient_number": "hdr_partner_or_position", "recipient_name": "hdr_recipient_name",
                 "author": "hdr_author", "sales_office": "hdr_sales_office"},
         constants={"is_booking_req": rules.unapproved_flag},
         order=CLEAN_LINE_COLUMNS)
+
+
+def clean_due_list(report: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Typed delivery lines with site exclusions applied.
+
+    Exclusions by product name, author and material never drop a null value.
+    Lines due after the day following ``as_of`` without stock are dropped.
+    """
+    lines = typed_lines(report, rules)
     lines = exclude_prefixes(lines, "product_name", rules.excluded_name_prefixes)
     lines = exclude_values(lines, "product_name", rules.excluded_names)
     lines = exclude_patterns(lines, "product_name", rules.excluded_name_patterns)
@@ -74,8 +81,8 @@ def clean_due_list(report: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return lines.select(*CLEAN_LINE_COLUMNS)
 
 
-# Reference SQL (DuckDB) of the cleaned due list, over a view named due_report.
-CLEAN_DUE_LIST_SQL = r"""
+# Reference SQL (DuckDB) of all typed lines of the view due_report, as the step ``typed``.
+TYPED_LINES_SQL = r"""
 WITH kept AS (
   SELECT *, material IS NULL AS is_header
   FROM due_report
@@ -107,6 +114,10 @@ WITH kept AS (
          'n' AS is_booking_req
   FROM filled WHERE NOT is_header
 )
+"""
+
+# Reference SQL (DuckDB) of the cleaned due list.
+CLEAN_DUE_LIST_SQL = TYPED_LINES_SQL + r"""
 SELECT * FROM typed
 WHERE NOT coalesce(
         starts_with(product_name, 'ZRV') OR starts_with(product_name, 'ZAR')

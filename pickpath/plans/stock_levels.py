@@ -49,6 +49,42 @@ FROM moves m
 """
 
 
+def stock_ageing(stock: DataFrame, movements: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Since when the current stock of each material, plant and location has been lying there, by day of arrival.
+
+    Stock is taken to consist of the latest arrivals. What is beyond all known arrivals has no day: it stands as one more, oldest
+    arrival as large as the stock, of which only the missing part counts. The window runs over daily sums.
+    """
+    today = stock.groupBy(*PLACE).agg(_total("quantity").alias("_today")).where("_today > 0")
+    arrived = (movements.where("quantity > 0").select(*MOVEMENT_COLUMNS).distinct()
+               .groupBy(*PLACE, F.col("posting_date").alias("arrived_on")).agg(F.sum("quantity").alias("_arrived")))
+    days = today.join(arrived, [*PLACE]).unionByName(today.withColumns({
+        "arrived_on": F.lit(None).cast("date"), "_arrived": F.col("_today")}))
+    newer = Window.partitionBy(*PLACE).orderBy(F.desc_nulls_last("arrived_on")).rowsBetween(Window.unboundedPreceding, -1)
+    missing = F.col("_today") - F.coalesce(F.sum("_arrived").over(newer), F.lit(0))
+    return days.withColumn("quantity", F.least("_arrived", missing).cast(QTY)).where("quantity > 0").select(
+        *PLACE, "arrived_on", "quantity", F.date_diff(F.lit(rules.as_of), "arrived_on").alias("age_days"))
+
+
+# Reference SQL (DuckDB) of the age of stock.
+STOCK_AGEING_SQL = """
+WITH today AS (SELECT material, plant, storage_loc, sum(coalesce(quantity, 0)) AS held FROM stock GROUP BY ALL),
+days AS (SELECT material, plant, storage_loc, posting_date, sum(quantity) AS came
+         FROM (SELECT DISTINCT * FROM movements WHERE quantity > 0) GROUP BY ALL),
+sums AS (SELECT t.*, d.posting_date, d.came,
+                coalesce((SELECT sum(n.came) FROM days n WHERE n.material = d.material AND n.plant = d.plant
+                          AND n.storage_loc = d.storage_loc AND n.posting_date > d.posting_date), 0) AS newer
+         FROM today t JOIN days d USING (material, plant, storage_loc) WHERE t.held > 0)
+SELECT material, plant, storage_loc, posting_date AS arrived_on, CAST(least(came, held - newer) AS DECIMAL(18,3)) AS quantity,
+       date_diff('day', posting_date, DATE '2025-06-30') AS age_days
+FROM sums WHERE newer < held
+UNION ALL
+SELECT material, plant, storage_loc, NULL, CAST(held - coalesce(came, 0) AS DECIMAL(18,3)), NULL
+FROM today LEFT JOIN (SELECT material, plant, storage_loc, sum(came) AS came FROM days GROUP BY ALL) USING (material, plant, storage_loc)
+WHERE held > 0 AND held > coalesce(came, 0)
+"""
+
+
 def stock_projection(lines: DataFrame, wide_stock: DataFrame, orders: DataFrame,
                      rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each material's stock after every goods-issue date with open ``lines``, and the date it runs out.
