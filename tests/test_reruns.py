@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from pickpath.jobs.common import out_path
 from pickpath.plans import postings as post
 from pickpath.plans import worklists as wl
-from pickpath.operators.documents import run_order
-from pickpath.schemas import APPROVAL_SCHEMA, MOVEMENT_SCHEMA, POSTING_COLUMNS
+from pickpath.operators.documents import posting_ledger, run_order
+from pickpath.schemas import APPROVAL_SCHEMA, MOVEMENT_SCHEMA, POSTING_COLUMNS, RECEIPT_SCHEMA
 from pickpath.session import fresh_dir, materialize
 from pickpath.sinks import versions
 from pickpath.sinks.tables import read_snapshot, write_snapshot
 from pickpath.sinks.versions import current_folders, latest_folder
 from pickpath.sources.reports import parse_block_report
-from pickpath.streaming.jobs import emitted_postings, live_customer_worklist, stream_postings
+from pickpath.streaming.jobs import emitted_postings, live_customer_worklist, receipt_stream_ledger, stream_postings
 from pickpath.streaming.landing import stream_files
 from pickpath.tables import Inputs
 
@@ -119,3 +119,13 @@ def test_customer_worklist_is_right_after_each_batch(spark, sf_small):
         assert rows(found) == rows(wl.customer_worklist(inputs, movements=seen).select(*found.columns)) != []
     # One state before the first batch and one after each of the three.
     assert spark.read.parquet(f"{snapshot}/current").count() == 4
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_streams_read_tables_stored_as_folders(spark, sf_small, files):
+    receipts = Inputs(spark, sf_small).receipts.limit(200)
+    folder = fresh_dir(spark, "tables")
+    receipts.repartition(files).write.parquet(f"{folder}/receipts.parquet")
+    ledger = receipt_stream_ledger(spark, folder)
+    assert ledger.count() > 0
+    assert rows(ledger) == rows(posting_ledger(spark.read.schema(RECEIPT_SCHEMA).parquet(f"{folder}/receipts.parquet")).select(*ledger.columns))
