@@ -22,8 +22,10 @@ from pickpath.functions.expressions import (
 from pickpath.operators.allocation import choose_source_location, depleting_allocation, first_fit_bins
 from pickpath.operators.documents import posting_ledger
 from pickpath.operators.kanban import resize_kanban
-from pickpath.operators.windows import flatten_header_detail, global_rank, number_within
+from pickpath.operators.windows import flatten_header_detail, global_rank, number_within, rank_subsets
 from pickpath.plans.insights import last_working_days
+from pickpath.plans.worklists import locate_sources
+from pickpath.tables import Inputs
 
 
 def _values(df, col):
@@ -250,3 +252,40 @@ def test_depleting_allocation_matches_sequential_brute_force(spark, returns):
                     break
         want[row[2]] = chosen or (None, None)
     assert got == want
+
+
+def test_overlapping_subsets_are_ranked_in_one_pass(spark):
+    rows = [(i * 7 % 50 or None, i, i % 3 == 0, i % 4 != 1 if i % 9 else None) for i in range(400)]
+    df = spark.createDataFrame(rows, "key int, n int, a boolean, b boolean")
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    # Small batches, so that equal keys go on from one to the next.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = rank_subsets(df, [F.asc_nulls_last("key")], ["key"], {"in_a": F.col("a"), "in_b": F.col("b")}).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+
+    def place(row, subset):
+        return 1 + sum((r[0] or 99) < (row[0] or 99) for r in rows if r[subset]) if row[subset] else None
+
+    assert sorted(tuple(r)[1:] for r in got) == [(*r[1:], place(r, 2), place(r, 3)) for r in rows]
+
+
+def test_lines_are_shuffled_once_for_reservations_and_once_by_material(spark, sf_small):
+    lines = spark.range(9).selectExpr("cast(id as string) material", "'d' document_number", "cast(id as decimal(18,3)) quantity",
+                                      "cast(null as decimal(18,3)) stock", "'p' product_name")
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    earlier = {key: spark.conf.get(key) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        node = locate_sources(lines, Inputs(spark, sf_small))._jdf.queryExecution().executedPlan()
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+    # The way from the result down to the lines, which are the left side of every join.
+    steps = []
+    while node.children().size():
+        node = node.children().apply(0)
+        steps.append(node.nodeName())
+    assert steps.count("SortMergeJoin") == steps.count("Exchange") == 2
