@@ -44,3 +44,18 @@ def test_rounds_equal_a_scan_in_order(spark, monkeypatch, seed):
                                   + ", ".join(f"loc_{loc} decimal(18,3)" for loc in LOCATIONS)).repartition(4)
     got = allocation.depleting_allocation(table, LOCATIONS, order=("line_no",), ties=(), keep=("line_no", "material", "quantity"))
     assert {r["line_no"]: (r["allocated_loc"], r["remaining_after"]) for r in got.collect()} == plain_scan(lines, stock)
+
+
+def test_plentiful_stock_takes_few_rounds(spark, monkeypatch):
+    monkeypatch.setattr(allocation, "SCAN_LINES", 20)
+    monkeypatch.setattr(allocation, "CHUNK_LINES", 50)
+    written = []
+    materialize = allocation.materialize
+    monkeypatch.setattr(allocation, "materialize", lambda df, name: written.append(name) or materialize(df, name))
+    stock = {"m": [Decimal(90_000), Decimal(70_000), Decimal(0)]}
+    lines = [(number, "m", Decimal(number * 7919 % 997 + 1)) for number in range(400)]
+    table = spark.createDataFrame([(*line, *stock["m"]) for line in lines], "line_no long, material string, quantity decimal(18,3), "
+                                  + ", ".join(f"loc_{loc} decimal(18,3)" for loc in LOCATIONS))
+    got = allocation.depleting_allocation(table, LOCATIONS, order=("line_no",), ties=(), keep=("line_no", "material", "quantity"))
+    assert {r["line_no"]: (r["allocated_loc"], r["remaining_after"]) for r in got.collect()} == plain_scan(lines, stock)
+    assert len(written) < 30
