@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from pickpath.llm.page_text import main_text, page_blocks
+from pickpath.llm import page_text
+from pickpath.llm.page_text import common_runs, main_text, page_blocks, suffix_array
 from pickpath.llm.url_rules import Cascade, judge_urls, rule_table
 from pickpath.llm.vector_search import integer_vectors, nearest_vectors
 
@@ -132,3 +134,34 @@ def test_large_host_without_markup(spark):
             for i, text in own.items()]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
     assert {r["page_id"]: r["text"] for r in main_text(pages).collect()} == own
+
+
+def test_suffixes_are_in_order():
+    draw = random.Random(3)
+    for words in ([], [4], [1] * 40, [1, 2] * 30, draw.choices(range(3), k=500), draw.choices(range(400), k=500)):
+        assert suffix_array(np.array(words, np.int64)).tolist() == sorted(range(len(words)), key=lambda i: words[i:])
+
+
+def test_common_runs_match_counting():
+    draw = random.Random(4)
+    pages = [draw.choices("ab", k=draw.randrange(60)) for _ in range(30)]
+    found = [{" ".join(p[i:i + page_text.RUN]) for i in range(len(p) - page_text.RUN + 1)} for p in pages]
+    for least in (0.5, 1, 5):
+        got = common_runs(pages, least)
+        assert sorted(got) == sorted(r for r in set().union(*found) if sum(r in f for f in found) > least), least
+
+
+def test_notices_that_a_host_also_puts_inside_articles(spark, monkeypatch):
+    notice, opening = "Sign up for our free letter and never miss a story", "All our articles open with this long and friendly line"
+    headline = "A single story that every other page points to today"
+    own = {i: " ".join(f"word{i}x{k}" for k in range(30)) for i in range(40)}
+    quote = f"They wrote: {notice}. Nobody did."
+    page = "<article><h1>{}</h1><p>{}</p>{}</article><aside>{}<p>{}</p></aside>"
+    rows = [(i, f"http://a.org/{i}", page.format(
+                headline if i == 30 else opening, text, f"<p>{notice}</p><p>{quote}</p>" if i < 8 else "", "" if i < 8 else notice, headline))
+            for i, text in own.items()]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for size in (page_text.PAGES, 6):
+        monkeypatch.setattr(page_text, "PAGES", size)
+        assert {r["page_id"]: r["text"] for r in main_text(pages).collect()} == {
+            i: "\n".join([headline if i == 30 else opening, text, *([quote] if i < 8 else [])]) for i, text in own.items()}
