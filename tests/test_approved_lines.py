@@ -46,9 +46,11 @@ def folder(spark, tmp_path_factory):
 
 CASES = {
     "document_line_positions": [("000020", 1, True, False), ("000070", 2, False, True)],
+    "resume_posting_run": [("10000001", leg, 2, 0, 2) for leg in ("313", "315")],
 }
 COLUMNS = {
     "document_line_positions": ("doc_position", "position", "is_first", "is_last"),
+    "resume_posting_run": ("material", "leg", "planned", "booked", "open_postings"),
 }
 
 
