@@ -49,12 +49,14 @@ CASES = {
     "resume_posting_run": [("10000001", leg, 2, 0, 2) for leg in ("313", "315")],
     "posting_balance_check": [("10000001", Decimal(4), Decimal(4), True)],
     "special_shipping_alert": [("customer", True), ("stairs", False), ("transfer", False)],
+    "bin_assignment": [("000020", "A-01-01", False), ("000070", "A-01-01", False)],
 }
 COLUMNS = {
     "document_line_positions": ("doc_position", "position", "is_first", "is_last"),
     "resume_posting_run": ("material", "leg", "planned", "booked", "open_postings"),
     "posting_balance_check": ("material", "out_qty", "in_qty", "balanced"),
     "special_shipping_alert": ("channel", "alert"),
+    "bin_assignment": ("doc_position", "bin", "fallback"),
 }
 
 
