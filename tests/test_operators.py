@@ -175,7 +175,7 @@ def test_header_carry_across_buckets(spark):
             ("f", 9, None, "D2", None), ("f", 10, "m3", None, None), ("f", 23, "m4", None, None),
             ("g", 3, "m5", None, None), ("g", 5, None, "D3", "B"), ("g", 30, "m6", None, None)]
     df = spark.createDataFrame(rows, "source_file string, line_no long, material string, doc string, author string")
-    for bucket in (2, 4, 1000):
+    for bucket in (2, 4, 1000, None):
         out = flatten_header_detail(df, F.col("material").isNull(), ["doc", "author"], bucket_lines=bucket)
         got = {(r.source_file, r.line_no): (r.hdr_doc, r.hdr_author)
                for r in out.where(F.col("material").isNotNull()).collect()}

@@ -19,7 +19,7 @@ from pickpath.sinks.versions import current_folders, latest_folder
 from pickpath.sources.reports import parse_block_report
 from pickpath.streaming.jobs import emitted_postings, live_customer_worklist, receipt_stream_ledger, stream_postings
 from pickpath.streaming.landing import stream_files
-from pickpath.tables import Inputs
+from pickpath.tables import Inputs, files_version
 
 DAY, NEXT = dt.date(2025, 6, 30), dt.date(2025, 7, 1)
 
@@ -129,3 +129,17 @@ def test_streams_read_tables_stored_as_folders(spark, sf_small, files):
     ledger = receipt_stream_ledger(spark, folder)
     assert ledger.count() > 0
     assert rows(ledger) == rows(posting_ledger(spark.read.schema(RECEIPT_SCHEMA).parquet(f"{folder}/receipts.parquet")).select(*ledger.columns))
+
+
+def test_version_of_files_is_taken_without_reading_rows(spark):
+    folder = fresh_dir(spark, "tables [1] 50%")
+    none = spark.createDataFrame([], "n int")
+    none.write.parquet(f"{folder}/a")
+    none.write.parquet(f"{folder}/b")
+    a, b = (spark.read.parquet(f"{folder}/{name}".replace("[", "\\[").replace("]", "\\]")) for name in "ab")
+    assert files_version(a) == files_version(a, a) != files_version(b)
+    assert files_version(a, b) == files_version(b, a) not in (files_version(a), files_version(b))
+    before = files_version(a)
+    spark.range(3).write.mode("append").parquet(f"{folder}/a")
+    assert files_version(spark.read.parquet(f"{folder}/a".replace("[", "\\[").replace("]", "\\]"))) != before
+    assert files_version(spark.createDataFrame([(1,)], "n int")) == "empty"
