@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pickpath.jobs import worklist_jobs
+from pickpath.jobs.common import out_path
+from pickpath.rules import DEFAULT_RULES
 from pickpath.session import fresh_dir
-from pickpath.sinks.tables import append_run_status
+from pickpath.sinks.tables import append_run_status, read_snapshot
 
 
 def test_run_log_appends_rows_as_text(spark):
@@ -18,6 +22,22 @@ def test_run_log_appends_rows_as_text(spark):
     assert log.where("logged_at is null").isEmpty()
 
 
+def test_rows_are_logged_without_reading_what_was_published(spark, sf_small, tmp_path, monkeypatch):
+    for name in os.listdir(sf_small):
+        if name != "due_report.parquet":
+            os.symlink(os.path.join(sf_small, name), tmp_path / name)
+    report = spark.read.parquet(f"{sf_small}/due_report.parquet")
+    report.where("source_file not like '%due_stairs%'").write.parquet(f"{tmp_path}/due_report.parquet")
+    folder = str(tmp_path)
+    with monkeypatch.context() as patched:
+        patched.setattr(worklist_jobs, "read_snapshot", None)
+        assert set(worklist_jobs._publish_day(spark, folder, DEFAULT_RULES).values()) == {None}
+    logged = {r["channel"]: int(r["rows"]) for r in spark.read.parquet(out_path(spark, folder, worklist_jobs.RUN_LOG)).collect()}
+    published = read_snapshot(spark, out_path(spark, folder, worklist_jobs.SNAPSHOTS), DEFAULT_RULES.as_of)
+    assert logged == {"stairs": 0} | {r["channel"]: r["count"] for r in published.groupBy("channel").count().collect()}
+    assert logged["transfer"] and logged["customer"]
+
+
 def test_estimates_are_close_to_exact_figures(spark, sf_mid):
     lines = worklist_jobs.clean_due_list(spark, sf_mid).select("channel", "unit", "material", "quantity").toPandas()
     exact = lines.groupby("channel")["material"].nunique()
