line_outcomes: move lines once for each key, and without their texts

Symptom: Finding the outcome of 3.1 million report lines wrote 496 MB of shuffle for 0.07 GB of input, on ten times the sf0.1 tables.
Evidence: Lines were shuffled four times, by file, by material, by material, quantity and document, and by material again, and carried product names and header fields that only a few rules look at.
Fix: What is known by material, and by material, quantity and document, is put together first, so lines meet each in one join; rules on a line's own cells are decided before the first shuffle, and a report of short files is read once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 908 -> 830 s, shuffle 3.50 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.62 GB, longest task 20 -> 28 s, peak JVM execution memory of a task 537 -> 840 MB; at 6 GB of input CPU 4314 -> 3260 s, shuffle 39.39 -> 21.47 GB, spill 1.95 -> 0.76 GB, read 6.50 -> 3.75 GB, longest task 108 -> 55 s, peak JVM execution memory of a task 1075 -> 1110 MB; with hot keys, at 1 GB of input CPU 910 -> 690 s, shuffle 3.50 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.62 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 504 -> 840 MB.

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickpath.functions.expressions import (
@@ -70,7 +70,8 @@ HEADER_SOURCES = {"document_number": "document_number", "recipient_number": "par
 def lines_with_headers(rows: DataFrame, rules: Rules = DEFAULT_RULES, columns: Sequence[str] = CLEAN_LINE_COLUMNS) -> DataFrame:
     """The lines of ``report_rows``, each with its document header's recipient, name, author, document and office, nulls included.
 
-    Of these only the author and those in ``columns`` are taken along, so that no others are shuffled.
+    Of these only the author and those in ``columns`` are taken along, so that no others are shuffled. ``columns`` may also
+    name columns that ``rows`` have besides those of the report.
     """
     taken = {name: source for name, source in HEADER_SOURCES.items() if name == "author" or name in columns}
     flat = flatten_header_detail(rows, F.col("material").isNull(), list(taken.values()),
@@ -79,12 +80,19 @@ def lines_with_headers(rows: DataFrame, rules: Rules = DEFAULT_RULES, columns: S
         flat.where(F.col("material").isNotNull()).withColumn("channel", channel_of()),
         rename={"doc_position": "partner_or_position"} | {name: f"hdr_{source}" for name, source in taken.items()},
         constants={"is_booking_req": rules.unapproved_flag},
-        order=[c for c in (*CLEAN_LINE_COLUMNS, "inhouse_family") if c in taken or c not in HEADER_SOURCES])
+        order=[c for c in dict.fromkeys((*CLEAN_LINE_COLUMNS, "inhouse_family", *columns)) if c in taken or c not in HEADER_SOURCES])
 
 
-def typed_lines(report: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every delivery line of the report, typed, before any exclusion."""
-    return lines_with_headers(report_rows(report, rules), rules).select(*CLEAN_LINE_COLUMNS)
+def typed_lines(report: DataFrame, rules: Rules = DEFAULT_RULES, columns: Sequence[str] = CLEAN_LINE_COLUMNS,
+                noted: Mapping[str, Column] | None = None) -> DataFrame:
+    """Every delivery line of the report, typed, before any exclusion, or only ``columns`` of them.
+
+    ``noted`` holds further columns, made from a line's own cells before lines are brought together with their headers, so
+    that cells which only these need are not shuffled.
+    """
+    noted = dict(noted or {})
+    rows = report_rows(report, rules).withColumns(noted)
+    return lines_with_headers(rows, rules, [*columns, *noted]).select(*columns, *noted)
 
 
 def clean_due_list(report: DataFrame, rules: Rules = DEFAULT_RULES, columns: Sequence[str] = CLEAN_LINE_COLUMNS) -> DataFrame:

@@ -6,12 +6,15 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from pickpath.jobs import worklist_jobs
 from pickpath.operators.pegging import peg
 from pickpath.operators.windows import running
 from pickpath.plans.stock_levels import stock_ageing
-from pickpath.plans.tracking import worklist_changes
-from pickpath.schemas import MOVEMENT_SCHEMA
+from pickpath.plans.tracking import line_outcomes, worklist_changes
+from pickpath.schemas import MOVEMENT_SCHEMA, REPORT_LINE_SCHEMA
+from pickpath.tables import Inputs
 
 
 def test_running_values_cross_partitions_of_a_hot_group(spark):
@@ -48,6 +51,37 @@ def test_listed_lines_are_those_of_the_daily_run(spark, sf_small):
     assert {(f, n) for f, n, outcome in outcomes if outcome not in cleaning} == {tuple(r) for r in clean}
 
 
+def outcomes_of(spark, folder, lines):
+    """Outcomes of made-up report lines, with made-up facts on materials M, N and O."""
+    header = ("due_customer_1.txt", 2, None, None, None, "D", None, None, None, None, None)
+    names = "source_file line_no partner_or_position recipient_name author document_number sales_office material quantity stock product_name"
+    report = spark.createDataFrame([header, *[("due_customer_1.txt", n, *[None] * 5, *cells) for n, *cells in lines]],
+                                   ", ".join(f"{c} {'long' if c == 'line_no' else 'string'}" for c in names.split()))
+    report = report.select(*[F.col(f.name) if f.name in report.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in REPORT_LINE_SCHEMA])
+    moved = [("M", None, "D x"), ("M", None, "D x"), (" N", Decimal(2), "D"), (None, None, None), ("O", Decimal(1), None)]
+    movements = spark.createDataFrame([(m, None, None, None, q, h, None, None, None) for m, q, h in moved], MOVEMENT_SCHEMA)
+    stock = spark.createDataFrame([(1, "O", "0004", Decimal(5), None, None), (2, "N", "0004", Decimal(3), "E", "D/10"), (3, "N", "0004", Decimal(3), "E", "D/20")],
+                                  "line_no long, material string, storage_loc string, quantity decimal(18,3), special_stock string, reservation_key string")
+    master = spark.createDataFrame([("M", "E"), ("M", None), (" N ", "E"), ("N", "E"), (None, "E")], "material string, procurement_type string")
+    return line_outcomes(Inputs(spark, folder).replace(due_report=report, movements=movements, stock=stock, material_master=master))
+
+
+def test_outcomes_with_empty_cells_and_repeated_rows(spark, sf_small):
+    lines = [(3, "M", None, None, None), (4, "N", "2", "1", "EBR"), (5, "N", "3", "1", None), (6, "N", "2", "1", None), (6, "N", "2", "1", None),
+             (7, "O", "1", "5", None), (8, "O", "1", None, None), (9, "M", "1", "1", "EBR"), (10, "99", None, None, "SET"), (11, "99", None, None, None)]
+    found = sorted((r["line_no"], r["outcome"]) for r in outcomes_of(spark, sf_small, lines).collect())
+    assert found == [(3, "already_posted"), (4, "inhouse_family"), (5, "reserved_at_staging"), (6, "already_posted"), (6, "already_posted"),
+                     (7, "fully_staged"), (8, "listed"), (9, "listed"), (10, "name_prefix"), (11, "material")]
+
+
+def test_outcomes_move_lines_without_their_names_and_once_for_each_key(spark, sf_small):
+    plan = line_outcomes(Inputs(spark, sf_small))._jdf.queryExecution().optimizedPlan().toString()
+    # A plan lists each step above its input.
+    above = plan[:plan.index("Window")]
+    assert "product_name" not in above
+    assert above.count("Join LeftOuter") == 2
+
+
 def test_changes_lead_from_one_day_to_the_next(spark):
     first, second, third = (dt.date(2025, 6, day) for day in (26, 27, 30))
     rows = [(first, 1), (first, 2), (second, 2), (second, 2), (second, 3), (third, 1), (third, 3)]
